@@ -20,7 +20,7 @@ def duck(base_dir: str, sql: str) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
@@ -30,7 +30,7 @@ def _norm(v):
             ts = ts.tz_convert("UTC").tz_localize(None)
         return ts.to_pydatetime()
     if isinstance(v, dt.date):
-        return v
+        return dt.datetime(v.year, v.month, v.day)
     if hasattr(v, "item"):
         return v.item()
     if isinstance(v, (list, tuple)):
