@@ -193,17 +193,8 @@ def mann_whitney(df: DataFrame, label: str = "is_high_risk", metrics: Sequence[s
 
 
 def _two_sided_p(z):
-    """2 (1 - Phi(z)) = erfc(z / sqrt 2), evaluated with a vectorised pandas UDF on the
-    few result rows (Spark SQL has no erfc)."""
-    import pandas as pd
-    from pyspark.sql.functions import pandas_udf
-
-    @pandas_udf("double")
-    def erfc_two_sided(x: pd.Series) -> pd.Series:
-        import math
-        return x.map(lambda v: None if v is None or v != v else math.erfc(v / math.sqrt(2.0)))
-
-    return erfc_two_sided(z)
+    from ..functions.normal import two_sided_normal_p
+    return two_sided_normal_p(z)
 
 
 def cluster_histograms(df: DataFrame, value: str = "monetary", cluster: str = "cluster", bins: int = 20) -> DataFrame:
