@@ -7,7 +7,6 @@ partitioned by Spark and nothing row-sized reaches the driver.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -83,48 +82,37 @@ def histogram(df: DataFrame, value: str, group_cols: Sequence[str] = (), bins: i
 
 
 def running_totals(df: DataFrame, order_col: str, sum_cols: Sequence[str], descending: bool = False,
-                   buckets: int = 64, prefix: str = "cum_") -> DataFrame:
-    """Inclusive running sums of `sum_cols` in the order of `order_col` over the whole frame.
-
-    `df` must hold one row per distinct `order_col` value (aggregate first). A window with no
-    partition would run in one task; instead rows are cut into value ranges at approximate
-    quantile bounds, each range is summed, the range offsets (one row per range) are
-    broadcast, and the window runs per range in parallel.
+                   buckets: int = 64, prefix: str = "cum_", partition_cols: Sequence[str] = ()) -> DataFrame:
+    """Inclusive running sums of `sum_cols` in the order of `order_col`, per group of the
+    (low-cardinality) `partition_cols`, or over the whole frame.
+
+    `df` must hold one row per distinct `order_col` value within a group (aggregate first).
+    A window with no partition would run in one task; instead rows are cut into value
+    ranges at approximate-quantile bounds (one small row per group),
+    each range is summed, the range offsets (groups x buckets rows) are broadcast, and the
+    window runs per range in parallel.
     """
-    sum_cols = list(sum_cols)
+    sum_cols, parts = list(sum_cols), list(partition_cols)
+    if not parts:
+        df, parts = df.withColumn("_whole", F.lit(0)), ["_whole"]
     probs = [i / buckets for i in range(1, buckets)]
-    bounds_row = df.agg(F.percentile_approx(F.col(order_col), probs, 10_000).alias("b")).first()
-    bounds = sorted(set(v for v in (bounds_row["b"] or []) if v is not None))
-    bound_arr = F.array(*[F.lit(float(b)) for b in bounds]) if bounds else F.array().cast("array<double>")
+    sketch = F.array_distinct(F.array_sort(F.percentile_approx(F.col(order_col).cast("double"), probs, 10_000)))
+    bounds = df.groupBy(*parts).agg(sketch.alias("_bounds"))
+    staged = df.join(F.broadcast(bounds), parts)
+    bound_arr = F.col("_bounds")
     order_value = F.col(order_col).cast("double")
     bucket = F.size(F.filter(bound_arr, lambda b: b < order_value))
     if descending:
-        bucket = F.lit(len(bounds)) - bucket
-    staged = df.withColumn("_bucket", bucket)
-    totals = staged.groupBy("_bucket").agg(*[F.sum(c).alias(f"_t_{c}") for c in sum_cols])
-    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+        bucket = F.size(bound_arr) - bucket
+    staged = staged.withColumn("_bucket", bucket)
+    totals = staged.groupBy(*parts, "_bucket").agg(*[F.sum(c).alias(f"_t_{c}") for c in sum_cols])
+    before = Window.partitionBy(*parts).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
-        "_bucket", *[F.coalesce(F.sum(f"_t_{c}").over(before), F.lit(0)).alias(f"_o_{c}") for c in sum_cols])
+        *parts, "_bucket", *[F.coalesce(F.sum(f"_t_{c}").over(before), F.lit(0)).alias(f"_o_{c}") for c in sum_cols])
     order = F.col(order_col).desc() if descending else F.col(order_col).asc()
-    within = Window.partitionBy("_bucket").orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    out = staged.join(F.broadcast(offsets), "_bucket")
+    within = Window.partitionBy(*parts, "_bucket").orderBy(order).rowsBetween(Window.unboundedPreceding,
+                                                                               Window.currentRow)
+    out = staged.join(F.broadcast(offsets), [*parts, "_bucket"])
     for c in sum_cols:
         out = out.withColumn(prefix + c, F.col(f"_o_{c}") + F.sum(c).over(within))
-    return out.drop("_bucket", *[f"_o_{c}" for c in sum_cols])
-
-
-def normal_cdf(z: float) -> float:
-    """Standard normal distribution function (driver side, on a handful of result values)."""
-    return 0.5 * math.erfc(-z / math.sqrt(2.0))
-
-
-def erfc_column(x) -> Column:
-    """Complementary error function as a Spark expression (Abramowitz-Stegun 7.1.26 refined
-    with a Chebyshev fit accurate to about 1.2e-7), for p-values computed inside a query."""
-    x = col(x)
-    z = F.abs(x)
-    t = 1.0 / (1.0 + 0.5 * z)
-    poly = (-z * z - 1.26551223 + t * (1.00002368 + t * (0.37409196 + t * (0.09678418 + t * (
-        -0.18628806 + t * (0.27886807 + t * (-1.13520398 + t * (1.48851587 + t * (-0.82215223 + t * 0.17087277)))))))))
-    ans = t * F.exp(poly)
-    return F.when(x >= 0, ans).otherwise(2.0 - ans)
+    return out.drop("_bucket", "_bounds", "_whole", *[f"_o_{c}" for c in sum_cols])

@@ -20,17 +20,17 @@ INTEGER_TEXT = r"^[+-]?\d+$"
 
 
 def _field(v, name: str):
-    raw = F.try_variant_get(v, f"$.{name}", "variant")
-    kind = F.schema_of_variant(raw)
+    raw = F.col(f"_r_{name}")
+    kind = F.col(f"_k_{name}")
     missing = raw.isNull() | (kind == "VOID")
     numeric = kind.startswith("DECIMAL") | kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
-    text = F.trim(F.try_variant_get(v, f"$.{name}", "string"))
+    text = F.trim(F.try_variant_get(raw, "$", "string"))
     return raw, kind, missing, numeric, text
 
 
 def _number(v, name: str):
     raw, kind, missing, numeric, text = _field(v, name)
-    as_number = F.try_variant_get(v, f"$.{name}", "double")
+    as_number = F.try_variant_get(raw, "$", "double")
     from_text = F.when(text.rlike(DECIMAL_TEXT), text.cast("double"))
     value = F.when(missing, None).when(numeric, as_number).when(kind == "STRING", from_text)
     error = F.when(missing, F.lit(f"{name}:missing")).when(value.isNull(), F.lit(f"{name}:type"))
@@ -39,10 +39,10 @@ def _number(v, name: str):
 
 def _code(v, name: str):
     raw, kind, missing, numeric, text = _field(v, name)
-    as_number = F.try_variant_get(v, f"$.{name}", "double")
+    as_number = F.try_variant_get(raw, "$", "double")
     integral = numeric & (as_number == F.floor(as_number))
     from_text = F.when(text.rlike(INTEGER_TEXT), text.cast("bigint"))
-    value = (F.when(missing, None).when(integral, F.try_variant_get(v, f"$.{name}", "bigint"))
+    value = (F.when(missing, None).when(integral, F.try_variant_get(raw, "$", "bigint"))
              .when(kind == "STRING", from_text))
     error = F.when(missing, F.lit(f"{name}:missing")).when(value.isNull(), F.lit(f"{name}:type"))
     return value, error
@@ -51,8 +51,14 @@ def _code(v, name: str):
 def validate_requests(df: DataFrame, payload: str = "payload", keep=("request_id", "received_at")) -> DataFrame:
     """One row per request: valid, errors (field order) and the twelve typed fields; a body
     that is not a JSON object gives ['payload:invalid'] and NULL fields."""
-    v = F.try_parse_json(F.col(payload))
-    is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
+    keep = list(keep)
+    parsed = df.select(*keep, F.try_parse_json(F.col(payload)).alias("_v"))
+    v = F.col("_v")
+    fields = parsed.select(*keep, F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False)).alias("_obj"),
+                           *[F.try_variant_get(v, f"$.{n}", "variant").alias(f"_r_{n}") for n in REQUEST_FIELDS])
+    df = fields.select(*keep, "_obj", *[F.col(f"_r_{n}") for n in REQUEST_FIELDS],
+                       *[F.schema_of_variant(F.col(f"_r_{n}")).alias(f"_k_{n}") for n in REQUEST_FIELDS])
+    is_object = F.col("_obj")
     values, errors = {}, []
     for name in NUMBER_FIELDS:
         values[name], e = _number(v, name)

@@ -167,13 +167,7 @@ def mann_whitney(df: DataFrame, label: str = "is_high_risk", metrics: Sequence[s
     long = rfm_long(df, label, metrics).where(F.col("value").isNotNull())
     counts = long.groupBy("metric", "value").agg(
         F.count_if(F.col(label) == 1).alias("n1v"), F.count(F.lit(1)).alias("t"))
-    parts = []
-    for m in metrics:
-        run = running_totals(counts.where(F.col("metric") == m), "value", ["t"])
-        parts.append(run)
-    ranked = parts[0]
-    for p in parts[1:]:
-        ranked = ranked.unionByName(p)
+    ranked = running_totals(counts, "value", ["t"], partition_cols=["metric"])
     mid_rank = F.col("cum_t") - F.col("t") + (F.col("t") + 1) / 2.0
     agg = ranked.groupBy("metric").agg(
         F.sum(F.col("n1v") * mid_rank).alias("R1"),

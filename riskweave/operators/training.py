@@ -55,14 +55,7 @@ def _rank_in_class(df: DataFrame, key: str, label: str, seed: int, salt: str) ->
     """1-based rank of each row within its class by a seeded hash of the key."""
     h = F.xxhash64(F.lit(f"{seed}:{salt}"), F.col(key).cast("string"))
     staged = df.withColumn("_h", h).withColumn("_one", F.lit(1))
-    classes = [r[0] for r in staged.select(label).distinct().collect()]
-    parts = []
-    for c in classes:
-        part = staged.where(F.col(label) == c)
-        parts.append(running_totals(part, "_h", ["_one"], prefix="_rank"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    out = running_totals(staged, "_h", ["_one"], prefix="_rank", partition_cols=[label])
     return out.withColumnRenamed("_rank_one", "_rank").drop("_one")
 
 
