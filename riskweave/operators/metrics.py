@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import safe_ratio
 from ..functions.stats import running_totals
+from ..session import materialize
 
 
 def confusion_matrix(df: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
@@ -44,8 +45,9 @@ def binary_metrics(df: DataFrame, label: str = "label", prediction: str = "predi
 def score_counts(df: DataFrame, label: str = "label", score: str = "score") -> DataFrame:
     """Positives and negatives per distinct score."""
     y = F.col(label)
-    return df.where(F.col(score).isNotNull()).groupBy(F.col(score).cast("double").alias("s")).agg(
+    counts = df.where(F.col(score).isNotNull()).groupBy(F.col(score).cast("double").alias("s")).agg(
         F.count_if(y == 1).alias("pos"), F.count_if(y != 1).alias("neg"))
+    return materialize(counts)
 
 
 def _class_totals(counts: DataFrame):

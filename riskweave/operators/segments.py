@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from ..functions.columns import MONEY, round_cents
 from ..functions.stats import histogram, running_totals
+from ..session import materialize
 
 RFM = ("recency", "frequency", "monetary")
 
@@ -165,8 +166,8 @@ def mann_whitney(df: DataFrame, label: str = "is_high_risk", metrics: Sequence[s
 
     Values are counted per (metric, value); mid-ranks come from running counts per metric."""
     long = rfm_long(df, label, metrics).where(F.col("value").isNotNull())
-    counts = long.groupBy("metric", "value").agg(
-        F.count_if(F.col(label) == 1).alias("n1v"), F.count(F.lit(1)).alias("t"))
+    counts = materialize(long.groupBy("metric", "value").agg(
+        F.count_if(F.col(label) == 1).alias("n1v"), F.count(F.lit(1)).alias("t")))
     ranked = running_totals(counts, "value", ["t"], partition_cols=["metric"])
     mid_rank = F.col("cum_t") - F.col("t") + (F.col("t") + 1) / 2.0
     agg = ranked.groupBy("metric").agg(

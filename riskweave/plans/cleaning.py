@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ..functions.columns import nan_to_null, parse_event_time, round_cents
 from ..operators import customers as cust
 from ..operators import transforms as tf
-from ..session import output_dir, use_utc
+from ..session import materialize, output_dir, use_utc
 from ..sources.files import save_model, write_features, write_table
 from ..sources.tables import PAYMENT_CATEGORIES, read_definitions, read_merchant_payments, read_payments
 from .customers import payments as typed
@@ -227,7 +227,7 @@ def customer_profile_unclipped(spark: SparkSession, base_dir: str) -> tuple[Data
     filled, report = cleaned_payments(spark, base_dir)
     profile = cust.customer_profile(filled, "CustomerId", "TransactionStartTime", "Amount",
                                     category_cols=PAYMENT_CATEGORIES, std_default=0.0)
-    return profile.withColumns({c: F.col(c).cast("double") for c in PROFILE_NUMERIC}), report
+    return materialize(profile.withColumns({c: F.col(c).cast("double") for c in PROFILE_NUMERIC})), report
 
 
 def build_customer_profile(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from ..operators import customers as cust
 from ..operators import labels as lab
 from ..operators import segments as seg
 from ..operators import transforms as tf
-from ..session import output_dir, use_utc
+from ..session import materialize, output_dir, use_utc
 from ..sources.files import write_report, write_table
 from ..sources.tables import read_merchant_payments
 from .customers import payments
@@ -28,7 +28,8 @@ SCALED = ["recency_scaled", "frequency_scaled", "monetary_scaled"]
 
 
 def scaled_features(rfm: DataFrame, recipe: str, key: str = "CustomerId") -> DataFrame:
-    """The three standardized clustering features of a recipe, named *_scaled."""
+    """The three standardized clustering features of a recipe, named *_scaled. `rfm` is read
+    by several fitted statistics, so pass a materialized table."""
     if recipe == "capped":
         capped = tf.cap_upper_iqr(rfm, "monetary", k=1.5, out="_m_capped")
         staged = capped.select(key, F.col("recency").cast("double").alias("recency_scaled"),
@@ -59,7 +60,8 @@ def refreshed_rfm(tx: DataFrame) -> DataFrame:
 
 def cluster_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """Scaled refreshed recency, frequency and log capped monetary per customer."""
-    return scaled_features(refreshed_rfm(payments(spark, base_dir)), "capped").select("CustomerId", *SCALED)
+    rfm = materialize(refreshed_rfm(payments(spark, base_dir)))
+    return scaled_features(rfm, "capped").select("CustomerId", *SCALED)
 
 
 def kmeans_segments(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -93,6 +95,7 @@ def kmeans_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _segment(rfm: DataFrame, recipe: str, restarts: int) -> DataFrame:
+    rfm = materialize(rfm)
     points = scaled_features(rfm, recipe)
     result = clu.kmeans_best(points, SCALED, k=3, restarts=restarts, seed=42)
     return rfm.join(result.assignments.select("CustomerId", "cluster"), "CustomerId")
@@ -105,7 +108,7 @@ def proxy_target_capped(spark: SparkSession, base_dir: str) -> DataFrame:
     """Capped recipe end to end; writes target_variable, the JSON labelling report and the
     per-cluster summary."""
     tx = payments(spark, base_dir)
-    rfm = refreshed_rfm(tx).select("CustomerId", "recency", "frequency", "monetary")
+    rfm = materialize(refreshed_rfm(tx).select("CustomerId", "recency", "frequency", "monetary"))
     n = rfm.count()
     if n < 10:
         raise ValueError(f"need at least 10 customers to derive a proxy label, got {n}")

@@ -73,3 +73,11 @@ def output_dir(spark: SparkSession, *parts: str) -> str:
     if path.startswith("/") or path.startswith("file:"):
         os.makedirs(path.replace("file:", ""), exist_ok=True)
     return path
+
+
+def materialize(df):
+    """Cut lineage at a table that later steps read several times: a reliable checkpoint in
+    the shared checkpoint folder, so a lost executor re-reads it instead of recomputing
+    the aggregation from the raw feed."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
