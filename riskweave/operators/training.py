@@ -123,7 +123,7 @@ def _logistic(params: dict, sum_w: float):
     C = float(params.get("C", 1.0))
     l1 = params.get("penalty", "l2") == "l1"
     return LogisticRegression(maxIter=int(params.get("max_iter", 1000)), regParam=1.0 / (C * sum_w),
-                              elasticNetParam=1.0 if l1 else 0.0, standardization=False, tol=1e-9,
+                              elasticNetParam=1.0 if l1 else 0.0, standardization=False, tol=1e-7,
                               family="binomial")
 
 
