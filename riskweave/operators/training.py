@@ -3,7 +3,7 @@
 * stratified_split / stratified_folds: exact-size, class-preserving and reproducible
   assignment from a seeded hash of the key. Ranks within a class come from the
   range-bucketed running totals, so no window holds a whole class in one task.
-* Estimator presets map the project's classifier settings onto MLlib; every preset is a
+* Estimator presets express the classifier settings on MLlib; every preset is a
   Pipeline (median fill -> vector assembly -> classifier) so the saved model carries its
   preprocessing.
 * grid_search / random_search use CrossValidator with the stratified fold column and an
