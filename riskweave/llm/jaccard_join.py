@@ -138,18 +138,25 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                   .agg(F.min(F.struct("id", "keys")).alias("first"))
                   .select("size", "same", "first.id", "first.keys"), "sets")
     members = stored(sets.select("id", "size", F.explode("keys").alias("key"))
-                     .withColumn("holders", F.count("*").over(Window.partitionBy("key"))).where("holders > 1"), "members")
-    # a document's fullest block names its tile; large tiles are split, whatever they hold
-    fullest = members.groupBy("id").agg(F.max("size").alias("size"), F.max(F.struct("holders", "key")).alias("top"))
-    parts = F.ceil(F.col("top.holders") / F.greatest(F.lit(1), F.least(F.lit(TILE), F.lit(TILE_SHINGLES) / F.col("size"))))
-    tiles = stored(fullest.select("id", F.xxhash64("top.key", F.pmod(F.xxhash64("id"), parts)).alias("tile")), "tiles")
+                     .withColumn("first", F.min("id").over(Window.partitionBy("key")))
+                     .withColumn("last", F.max("id").over(Window.partitionBy("key"))).where("first < last").drop("last"), "members")
+    # Documents near each other in the graph of shared blocks go into one tile, so that few tiles
+    # meet. The smallest id two steps away names it; large tiles are split, whatever they hold.
+    near = members.groupBy("id").agg(F.max("size").alias("size"), F.min("first").alias("near"))
+    least = members.join(near.select("id", "near"), "id").groupBy("key").agg(F.min("near").alias("least"))
+    near = stored(members.join(least, "key").groupBy("id").agg(F.max("size").alias("size"), F.min("least").alias("near")), "near")
+    fill = F.sum(F.greatest(F.lit(1 / TILE), F.col("size") / TILE_SHINGLES))
+    parts = near.groupBy("near").agg(F.ceil(fill).alias("parts"))
+    tiles = stored(near.join(parts, "near").select(
+        "id", F.xxhash64("near", F.pmod(F.xxhash64("id"), F.col("parts"))).alias("tile")), "tiles")
     held = members.join(tiles, "id").select("key", "tile").distinct()
     pairs = (held.join(held.withColumnRenamed("tile", "high"), "key").where("tile <= high")
              .select(F.col("tile").alias("low"), "high").distinct())
     pairs = stored(pairs, "tile-pairs")
     sides = pairs.select("low", "high", F.col("low").alias("tile")).unionByName(
         pairs.where("low <> high").select("low", "high", F.col("high").alias("tile")))
-    whole = (texts.join(tiles, "id").dropDuplicates(["id"])
+    # the tiles grow with the corpus, so they are never broadcast to the texts
+    whole = (texts.join(tiles.hint("merge"), "id").dropDuplicates(["id"])
              .mapInArrow(lambda it: shingles_of(it, width), "id long, tile long, shingles binary"))
     links = (whole.join(sides, "tile").groupBy("low", "high")
              .applyInArrow(lambda t: compare_tiles(t, same, of), "a long, b long"))
