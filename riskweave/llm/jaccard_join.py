@@ -23,10 +23,9 @@ from .tables import connected_components, stored
 
 BAND = 1.5  # largest over smallest size in a band
 SPARE = 0.25  # further blocks, as a share of D + 1: the poorest blocks are not joined on
-BLOCK_BITS = 1 << 12
+BLOCK_BITS = np.uint64(32)  # each block has 2^32 bits, nearly all unset
 TILE = 256  # documents compared at a time
 TILE_SHINGLES = 4_000_000
-FLIP = mix(np.arange(1, BLOCK_BITS + 1))
 
 
 @cache
@@ -55,27 +54,33 @@ def block_keys(shingles: np.ndarray, same: int, of: int) -> np.ndarray:
         block = ((shingles >> np.uint64(32)) * np.uint64(blocks)) >> np.uint64(32)
         start = np.flatnonzero(np.concatenate(([True], block[1:] != block[:-1])))
         # all set bits of a block in one word: equal blocks have equal words
-        word = np.bitwise_xor.reduceat(FLIP[shingles & np.uint64(BLOCK_BITS - 1)], start)
+        word = np.bitwise_xor.reduceat(mix((shingles << BLOCK_BITS) + np.uint64(1)), start)
         count = np.diff(np.append(start, len(shingles)))
         key = mix(word + mix(block[start] * np.uint64(4096) + np.uint64(band)) + count.astype(np.uint64))
         keys.append(key[np.lexsort((key, -count))[:joined]])
     return np.concatenate(keys)
 
 
-def sketch(batches: Iterator[pa.RecordBatch], width: int, same: int, of: int) -> Iterator[pa.RecordBatch]:
+def set_id(shingles: np.ndarray) -> int:
+    """One number for each set, for which equal sets are known; it is as good as unique."""
+    return int(mix(shingles.sum(keepdims=True) + np.uint64(len(shingles))).view(np.int64)[0])
+
+
+def sizes(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        size, check, keys = [], [], []
-        for text in batch.column("text"):
-            shingles = shingle_set(text.as_py(), width)
-            size.append(len(shingles))
-            check.append(int(shingles.sum()) % 2**64 if len(shingles) else 0)
-            keys.append(block_keys(shingles, same, of) if len(shingles) else shingles)
-        ends = np.cumsum([0] + [len(k) for k in keys])
-        flat = np.concatenate([*keys, np.zeros(0, np.uint64)]).view(np.int64)
-        yield pa.record_batch({
-            "id": batch.column("id"), "size": pa.array(size, pa.int64()),
-            "same": pa.array(np.array(check, np.uint64).view(np.int64)),
-            "keys": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat))})
+        sets = [shingle_set(text.as_py(), width) for text in batch.column("text")]
+        yield pa.record_batch({"id": batch.column("id"), "size": pa.array(map(len, sets), pa.int64()),
+                               "set": pa.array(map(set_id, sets), pa.int64())})
+
+
+def sketch_keys(batches: Iterator[pa.RecordBatch], width: int, same: int, of: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        sets = [s for s in (shingle_set(text.as_py(), width) for text in batch.column("text")) if len(s)]
+        keys = [block_keys(s, same, of) for s in sets]
+        if keys:
+            yield pa.record_batch({
+                "key": pa.array(np.concatenate(keys).view(np.int64)),
+                "set": pa.array(np.repeat(np.array([set_id(s) for s in sets]), [len(k) for k in keys]))})
 
 
 def shingles_of(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
@@ -131,38 +136,37 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     without an id gets no component. Other columns are not read.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    sketched = stored(texts.mapInArrow(lambda it: sketch(it, width, same, of),
-                                       "id long, size long, same long, keys array<long>"), "sketches")
-    # equal sets first: one representative stands for all copies, however many there are
-    sets = stored(sketched.where("size > 0 and id is not null").groupBy("size", "same")
-                  .agg(F.min(F.struct("id", "keys")).alias("first"))
-                  .select("size", "same", "first.id", "first.keys"), "sets")
-    members = stored(sets.select("id", "size", F.explode("keys").alias("key"))
-                     .withColumn("first", F.min("id").over(Window.partitionBy("key")))
-                     .withColumn("last", F.max("id").over(Window.partitionBy("key"))).where("first < last").drop("last"), "members")
-    # Documents near each other in the graph of shared blocks go into one tile, so that few tiles
-    # meet. The smallest id two steps away names it; large tiles are split, whatever they hold.
-    near = members.groupBy("id").agg(F.max("size").alias("size"), F.min("first").alias("near"))
-    least = members.join(near.select("id", "near"), "id").groupBy("key").agg(F.min("near").alias("least"))
-    near = stored(members.join(least, "key").groupBy("id").agg(F.max("size").alias("size"), F.min("least").alias("near")), "near")
+    sized = stored(texts.mapInArrow(lambda it: sizes(it, width), "id long, size long, set long"), "set-sizes")
+    # from here on, a set stands for all its copies, however many there are
+    sets = stored(sized.where("size > 0 and id is not null").groupBy("set", "size").agg(F.min("id").alias("id")), "sets")
+    # the keys would take as much room as the texts, so they are not stored
+    keys = texts.where("id is not null").select("text").mapInArrow(lambda it: sketch_keys(it, width, same, of), "key long, set long")
+    by_key = Window.partitionBy("key")
+    members = stored(keys.withColumn("first", F.min("set").over(by_key)).withColumn("last", F.max("set").over(by_key))
+                     .where("first < last").select("key", "set", "first").distinct(), "members")
+    # Sets near each other in the graph of shared blocks go into one tile, so that few tiles
+    # meet. The smallest set two steps away names it; large tiles are split, whatever they hold.
+    near = members.groupBy("set").agg(F.min("first").alias("near"))
+    least = members.join(near, "set").groupBy("key").agg(F.min("near").alias("least"))
+    near = stored(members.join(least, "key").groupBy("set").agg(F.min("least").alias("near")).join(sets, "set"), "near")
     fill = F.sum(F.greatest(F.lit(1 / TILE), F.col("size") / TILE_SHINGLES))
     parts = near.groupBy("near").agg(F.ceil(fill).alias("parts"))
     tiles = stored(near.join(parts, "near").select(
-        "id", F.xxhash64("near", F.pmod(F.xxhash64("id"), F.col("parts"))).alias("tile")), "tiles")
-    held = members.join(tiles, "id").select("key", "tile").distinct()
+        "set", "id", F.xxhash64("near", F.pmod(F.xxhash64("set"), F.col("parts"))).alias("tile")), "tiles")
+    held = members.join(tiles, "set").select("key", "tile").distinct()
     pairs = (held.join(held.withColumnRenamed("tile", "high"), "key").where("tile <= high")
              .select(F.col("tile").alias("low"), "high").distinct())
     pairs = stored(pairs, "tile-pairs")
     sides = pairs.select("low", "high", F.col("low").alias("tile")).unionByName(
         pairs.where("low <> high").select("low", "high", F.col("high").alias("tile")))
     # the tiles grow with the corpus, so they are never broadcast to the texts
-    whole = (texts.join(tiles.hint("merge"), "id").dropDuplicates(["id"])
+    whole = (texts.join(tiles.select("id", "tile").hint("merge"), "id").dropDuplicates(["id"])
              .mapInArrow(lambda it: shingles_of(it, width), "id long, tile long, shingles binary"))
     links = (whole.join(sides, "tile").groupBy("low", "high")
              .applyInArrow(lambda t: compare_tiles(t, same, of), "a long, b long"))
     groups = connected_components(links)
-    smallest = (sets.select("size", "same", F.col("id").alias("node")).join(groups, "node", "left")
-                .select("size", "same", F.coalesce("component", "node").alias("component")))
-    return (sketched.drop("keys").join(smallest, ["size", "same"], "left")
+    smallest = (sets.withColumnRenamed("id", "node").join(groups, "node", "left")
+                .select("set", "size", F.coalesce("component", "node").alias("component")))
+    return (sized.join(smallest, ["set", "size"], "left")
             .select(F.col("id").alias(id_col), F.col("size").alias("n_shingles"),
                     F.when(F.col("id").isNotNull(), F.coalesce("component", "id")).alias("component_id")))
