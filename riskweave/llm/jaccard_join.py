@@ -26,6 +26,8 @@ SPARE = 0.25  # further blocks, as a share of D + 1: the poorest blocks are not
 BLOCK_BITS = np.uint64(32)  # each block has 2^32 bits, nearly all unset
 TILE = 256  # documents compared at a time
 TILE_SHINGLES = 4_000_000
+SKETCH_BITS = 2048  # of the whole sketch that rules out candidates before their sets are sent
+STEPS = 3  # how far the sets of one tile may be from the one that names it
 
 
 @cache
@@ -83,11 +85,38 @@ def sketch_keys(batches: Iterator[pa.RecordBatch], width: int, same: int, of: in
                 "set": pa.array(np.repeat(np.array([set_id(s) for s in sets]), [len(k) for k in keys]))})
 
 
+def parity(shingles: np.ndarray, bits: int) -> np.ndarray:
+    """The sketch of a set with so many bits (a power of two), packed into 64-bit words."""
+    flips = np.bincount((shingles & np.uint64(bits - 1)).astype(np.int64), minlength=bits)
+    return np.packbits((flips & 1).astype(bool)).view(np.uint64)
+
+
+def possible(sketch: np.ndarray, size: int, sketches: np.ndarray, sizes: np.ndarray, same: int, of: int) -> tuple[np.ndarray, np.ndarray]:
+    """Which sets can be similar to one set, and in how many bits their sketches differ from its."""
+    apart = np.bitwise_count(sketches ^ sketch).sum(axis=1, dtype=np.int64)
+    return apart * (of + same) <= (sizes + size) * (of - same), apart
+
+
 def shingles_of(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
+        sets = [shingle_set(t.as_py(), width) for t in batch.column("text")]
         yield pa.record_batch({
-            "id": batch.column("id"), "tile": batch.column("tile"),
-            "shingles": pa.array([shingle_set(t.as_py(), width).tobytes() for t in batch.column("text")], pa.binary())})
+            "id": batch.column("id"), "tile": batch.column("tile"), "size": pa.array(map(len, sets), pa.int64()),
+            "sketch": pa.array([parity(s, SKETCH_BITS).tobytes() for s in sets], pa.binary()),
+            "shingles": pa.array([s.tobytes() for s in sets], pa.binary())})
+
+
+def keep_possible(table: pa.Table, same: int, of: int) -> pa.Table:
+    """The documents of a pair of tiles that can have a partner in it."""
+    tile, sizes = table["tile"].to_numpy(), table["size"].to_numpy()
+    sketches = np.stack([np.frombuffer(s.as_py(), np.uint64) for s in table["sketch"]])
+    between = table["low"][0] != table["high"][0]
+    kept = np.zeros(len(tile), bool)
+    for i in range(len(tile)):
+        near = possible(sketches[i], sizes[i], sketches, sizes, same, of)[0]
+        near[i] = False
+        kept[i] = (near & (tile != tile[i])).any() if between else near.any()
+    return table.select(["low", "high", "tile", "id"]).filter(pa.array(kept))
 
 
 def compare_tiles(table: pa.Table, same: int, of: int) -> pa.Table:
@@ -101,10 +130,8 @@ def compare_tiles(table: pa.Table, same: int, of: int) -> pa.Table:
     raw = table["shingles"]
     sets = [np.frombuffer(raw[int(i)].as_py(), np.uint64) for i in order]
     size = np.array([len(s) for s in sets])
-    bits = 1 << int(np.ceil(np.log2(max(64, 8 * size.max() * 2 * (of - same) / (of + same)))))
-    sketches = np.stack([
-        np.packbits((np.bincount((s & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1).astype(bool)).view(np.uint64)
-        for s in sets])
+    bits = 1 << int(np.ceil(np.log2(max(64, 16 * size.max() * (of - same) / (of + same)))))
+    sketches = np.stack([parity(s, bits) for s in sets])
     group, found = np.arange(len(ids)), []
     between = bool(second.any()) and not second.all()
     for i in range(len(ids)):
@@ -112,9 +139,8 @@ def compare_tiles(table: pa.Table, same: int, of: int) -> pa.Table:
         if between and second[i]:
             continue
         others = others[group[others] != group[i]]
-        both = size[others] + size[i]
-        apart = np.bitwise_count(sketches[others] ^ sketches[i]).sum(axis=1, dtype=np.int64)
-        near = np.flatnonzero(apart * (of + same) <= both * (of - same))
+        near, apart = possible(sketches[i], size[i], sketches[others], size[others], same, of)
+        near = np.flatnonzero(near)
         for j in others[near[np.argsort(apart[near], kind="stable")]]:
             if group[i] == group[j]:
                 continue
@@ -145,10 +171,12 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     members = stored(keys.withColumn("first", F.min("set").over(by_key)).withColumn("last", F.max("set").over(by_key))
                      .where("first < last").select("key", "set", "first").distinct(), "members")
     # Sets near each other in the graph of shared blocks go into one tile, so that few tiles
-    # meet. The smallest set two steps away names it; large tiles are split, whatever they hold.
+    # meet. The smallest set a few steps away names it; large tiles are split, whatever they hold.
     near = members.groupBy("set").agg(F.min("first").alias("near"))
-    least = members.join(near, "set").groupBy("key").agg(F.min("near").alias("least"))
-    near = stored(members.join(least, "key").groupBy("set").agg(F.min("least").alias("near")).join(sets, "set"), "near")
+    for _ in range(STEPS - 1):
+        least = members.join(near, "set").groupBy("key").agg(F.min("near").alias("least"))
+        near = stored(members.join(least, "key").groupBy("set").agg(F.min("least").alias("near")), "near")
+    near = near.join(sets, "set")
     fill = F.sum(F.greatest(F.lit(1 / TILE), F.col("size") / TILE_SHINGLES))
     parts = near.groupBy("near").agg(F.ceil(fill).alias("parts"))
     tiles = stored(near.join(parts, "near").select(
@@ -160,9 +188,12 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     sides = pairs.select("low", "high", F.col("low").alias("tile")).unionByName(
         pairs.where("low <> high").select("low", "high", F.col("high").alias("tile")))
     # the tiles grow with the corpus, so they are never broadcast to the texts
-    whole = (texts.join(tiles.select("id", "tile").hint("merge"), "id").dropDuplicates(["id"])
-             .mapInArrow(lambda it: shingles_of(it, width), "id long, tile long, shingles binary"))
-    links = (whole.join(sides, "tile").groupBy("low", "high")
+    whole = (stored(texts.join(tiles.select("id", "tile").hint("merge"), "id").dropDuplicates(["id"]), "candidates")
+             .mapInArrow(lambda it: shingles_of(it, width), "id long, tile long, size long, sketch binary, shingles binary"))
+    # sketches first: most documents that share a passage are ruled out before their sets are sent
+    compared = stored(whole.drop("shingles").join(sides, "tile").groupBy("low", "high").applyInArrow(
+        lambda t: keep_possible(t, same, of), "low long, high long, tile long, id long"), "compared")
+    links = (compared.join(whole.select("id", "shingles"), "id").groupBy("low", "high")
              .applyInArrow(lambda t: compare_tiles(t, same, of), "a long, b long"))
     groups = connected_components(links)
     smallest = (sets.withColumnRenamed("id", "node").join(groups, "node", "left")
