@@ -24,7 +24,7 @@ from .tables import connected_components, stored
 BAND = 1.5  # largest over smallest size in a band
 SPARE = 0.25  # further blocks, as a share of D + 1: the poorest blocks are not joined on
 BLOCK_BITS = np.uint64(32)  # each block has 2^32 bits, nearly all unset
-TILE = 256  # documents compared at a time
+TILE = 1024  # documents compared at a time
 TILE_SHINGLES = 4_000_000
 SKETCH_BITS = 2048  # of the whole sketch that rules out candidates before their sets are sent
 STEPS = 3  # how far the sets of one tile may be from the one that names it
@@ -97,13 +97,12 @@ def possible(sketch: np.ndarray, size: int, sketches: np.ndarray, sizes: np.ndar
     return apart * (of + same) <= (sizes + size) * (of - same), apart
 
 
-def shingles_of(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+def sketched(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sets = [shingle_set(t.as_py(), width) for t in batch.column("text")]
         yield pa.record_batch({
             "id": batch.column("id"), "tile": batch.column("tile"), "size": pa.array(map(len, sets), pa.int64()),
-            "sketch": pa.array([parity(s, SKETCH_BITS).tobytes() for s in sets], pa.binary()),
-            "shingles": pa.array([s.tobytes() for s in sets], pa.binary())})
+            "sketch": pa.array([parity(s, SKETCH_BITS).tobytes() for s in sets], pa.binary())})
 
 
 def keep_possible(table: pa.Table, same: int, of: int) -> pa.Table:
@@ -119,7 +118,7 @@ def keep_possible(table: pa.Table, same: int, of: int) -> pa.Table:
     return table.select(["low", "high", "tile", "id"]).filter(pa.array(kept))
 
 
-def compare_tiles(table: pa.Table, same: int, of: int) -> pa.Table:
+def compare_tiles(table: pa.Table, width: int, same: int, of: int) -> pa.Table:
     """Links within one tile or between two, as many as connect what is linked.
 
     Bit sketches rule out most pairs; the rest are compared by their whole sets, but for those
@@ -127,8 +126,8 @@ def compare_tiles(table: pa.Table, same: int, of: int) -> pa.Table:
     ids = table["id"].to_numpy()
     order = np.argsort(ids, kind="stable")
     ids, second = ids[order], (table["tile"].to_numpy() != table["low"].to_numpy())[order]
-    raw = table["shingles"]
-    sets = [np.frombuffer(raw[int(i)].as_py(), np.uint64) for i in order]
+    texts = table["text"]
+    sets = [shingle_set(texts[int(i)].as_py(), width) for i in order]
     size = np.array([len(s) for s in sets])
     bits = 1 << int(np.ceil(np.log2(max(64, 16 * size.max() * (of - same) / (of + same)))))
     sketches = np.stack([parity(s, bits) for s in sets])
@@ -188,13 +187,13 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     sides = pairs.select("low", "high", F.col("low").alias("tile")).unionByName(
         pairs.where("low <> high").select("low", "high", F.col("high").alias("tile")))
     # the tiles grow with the corpus, so they are never broadcast to the texts
-    whole = (stored(texts.join(tiles.select("id", "tile").hint("merge"), "id").dropDuplicates(["id"]), "candidates")
-             .mapInArrow(lambda it: shingles_of(it, width), "id long, tile long, size long, sketch binary, shingles binary"))
-    # sketches first: most documents that share a passage are ruled out before their sets are sent
-    compared = stored(whole.drop("shingles").join(sides, "tile").groupBy("low", "high").applyInArrow(
+    whole = stored(texts.join(tiles.select("id", "tile").hint("merge"), "id").dropDuplicates(["id"]), "candidates")
+    # sketches first: most documents that share a passage are ruled out before their texts are sent
+    compared = stored(whole.mapInArrow(lambda it: sketched(it, width), "id long, tile long, size long, sketch binary")
+                      .join(sides, "tile").groupBy("low", "high").applyInArrow(
         lambda t: keep_possible(t, same, of), "low long, high long, tile long, id long"), "compared")
-    links = (compared.join(whole.select("id", "shingles"), "id").groupBy("low", "high")
-             .applyInArrow(lambda t: compare_tiles(t, same, of), "a long, b long"))
+    links = (compared.join(whole.select("id", "text"), "id").groupBy("low", "high")
+             .applyInArrow(lambda t: compare_tiles(t, width, same, of), "a long, b long"))
     groups = connected_components(links)
     smallest = (sets.withColumnRenamed("id", "node").join(groups, "node", "left")
                 .select("set", "size", F.coalesce("component", "node").alias("component")))

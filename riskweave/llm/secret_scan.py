@@ -21,7 +21,8 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
 KINDS = ("assign", "access", "hex", "random")
 LONG = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
-WORD = re.compile(r"[A-Za-z0-9+/_=-]{6,}")
+#: Ordinary words to learn from are shorter, so that unknown secrets are not among them.
+WORD = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{6,19}(?![A-Za-z0-9+/_=-])")
 SYMBOLS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 CODE = np.zeros(128, np.int64)
 CODE[[ord(c) for c in SYMBOLS]] = np.arange(len(SYMBOLS))
@@ -37,10 +38,11 @@ def known_secrets(text: str) -> list[tuple[int, int, int]]:
     return sorted(found, key=lambda s: (s[0], s[2]))
 
 
-def turns(word: str) -> np.ndarray:
-    """Each pair of neighbouring characters as one number."""
-    codes = CODE[np.frombuffer(word.encode(), np.uint8)]
-    return codes[:-1] * len(SYMBOLS) + codes[1:]
+def turns(words: str) -> np.ndarray:
+    """Each pair of neighbouring characters within the words as one number."""
+    raw = np.frombuffer(words.encode(), np.uint8)
+    codes = CODE[raw]
+    return (codes[:-1] * len(SYMBOLS) + codes[1:])[(raw[:-1] != 0x20) & (raw[1:] != 0x20)]
 
 
 def train(docs: DataFrame, id_col: str, text_col: str) -> np.ndarray:
@@ -58,11 +60,11 @@ def train(docs: DataFrame, id_col: str, text_col: str) -> np.ndarray:
                 known = known_secrets(text)
                 for start, end, kind in known:
                     value = ASSIGN.match(text, start, end)[1] if kind == 0 else text[start:end]
-                    if not value.isalpha() and WORD.fullmatch(value):
-                        np.add.at(seen[0], turns(value), 1)
+                    if not value.isalpha():
+                        np.add.at(seen[0], turns(value.replace(".", " ")), 1)
                 for start, end, _ in reversed(known):
                     text = text[:start] + " " + text[end:]
-                np.add.at(seen[1], turns(" ".join(WORD.findall(text)).replace(" ", "")), 1)
+                np.add.at(seen[1], turns(" ".join(WORD.findall(text))), 1)
         label, pair = np.nonzero(seen)
         yield pa.record_batch({"label": pa.array(label), "pair": pa.array(pair), "count": pa.array(seen[label, pair])})
 
@@ -72,7 +74,7 @@ def train(docs: DataFrame, id_col: str, text_col: str) -> np.ndarray:
     for label, pair, number in (sample.mapInArrow(count, "label long, pair long, count long")
                                 .groupBy("label", "pair").agg(F.sum("count")).collect()):
         seen[label, pair] = number
-    seen = seen.reshape(2, size, size) + np.array([20.0, 0.1])[:, None, None]
+    seen = seen.reshape(2, size, size) + np.array([20.0, 1.0])[:, None, None]
     log = np.log(seen / seen.sum(axis=2, keepdims=True))
     return (log[0] - log[1]).ravel()
 
