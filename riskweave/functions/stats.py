@@ -7,12 +7,14 @@ partitioned by Spark and nothing row-sized reaches the driver.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .columns import col
+from ..session import materialize
+from .columns import col, nan_to_null
 
 
 def quantile(c, p, exact: bool = True, accuracy: int = 100_000) -> Column:
@@ -116,3 +118,28 @@ def running_totals(df: DataFrame, order_col: str, sum_cols: Sequence[str], desce
     for c in sum_cols:
         out = out.withColumn(prefix + c, F.col(f"_o_{c}") + F.sum(c).over(within))
     return out.drop("_bucket", "_bounds", "_whole", *[f"_o_{c}" for c in sum_cols])
+
+
+def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float]) -> dict[str, list[float | None]]:
+    """Linear-interpolated quantiles of whole columns, None for a column without numbers.
+
+    Values are counted per distinct value and the two neighbours of each position are read
+    off the running counts, so no task holds all values of a column. NaN counts as missing."""
+    cols = list(dict.fromkeys(cols))
+    values = F.explode(F.array(*[F.struct(F.lit(i).alias("c"), nan_to_null(c).alias("value")) for i, c in enumerate(cols)]))
+    counts = materialize(df.select(values.alias("v")).select("v.*").where("value is not null")
+                         .groupBy("c", "value").agg(F.count(F.lit(1)).alias("n")))
+    total = {r["c"]: r["n"] for r in counts.groupBy("c").agg(F.sum("n").alias("n")).collect()}
+    if not total:
+        return {c: [None] * len(probs) for c in cols}
+    reached = running_totals(counts, "value", ["n"], partition_cols=["c"])
+    places = {(i, k): p * (n - 1) for i, n in total.items() for k, p in enumerate(probs)}
+    found = reached.agg(*[
+        F.min(F.when((F.col("c") == i) & (F.col("cum_n") > math.floor(at) + up), F.col("value"))).alias(f"q{i}_{k}_{up}")
+        for (i, k), at in places.items() for up in (0, 1)]).first()
+
+    def between(i, k):
+        low, high, part = found[f"q{i}_{k}_0"], found[f"q{i}_{k}_1"], places[i, k] % 1
+        return low if not part or low == high else (1 - part) * low + part * high
+
+    return {c: [between(i, k) if i in total else None for k in range(len(probs))] for i, c in enumerate(cols)}

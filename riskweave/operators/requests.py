@@ -15,8 +15,8 @@ CODE_FIELDS = ["most_common_CurrencyCode", "most_common_ProviderId", "most_commo
                "most_common_ProductCategory", "most_common_ChannelId"]
 REQUEST_FIELDS = NUMBER_FIELDS + CODE_FIELDS
 
-DECIMAL_TEXT = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
-INTEGER_TEXT = r"^[+-]?\d+$"
+DECIMAL_TEXT = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
+INTEGER_TEXT = r"^[+-]?\d+\z"
 
 
 def _field(v, name: str):
@@ -24,14 +24,14 @@ def _field(v, name: str):
     kind = F.col(f"_k_{name}")
     missing = raw.isNull() | (kind == "VOID")
     numeric = kind.startswith("DECIMAL") | kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
-    text = F.trim(F.try_variant_get(raw, "$", "string"))
+    text = F.regexp_replace(F.try_variant_get(raw, "$", "string"), r"^\s+|\s+\z", "")
     return raw, kind, missing, numeric, text
 
 
 def _number(v, name: str):
     raw, kind, missing, numeric, text = _field(v, name)
     as_number = F.try_variant_get(raw, "$", "double")
-    from_text = F.when(text.rlike(DECIMAL_TEXT), text.cast("double"))
+    from_text = F.when(text.rlike(DECIMAL_TEXT), text.try_cast("double"))
     value = F.when(missing, None).when(numeric, as_number).when(kind == "STRING", from_text)
     error = F.when(missing, F.lit(f"{name}:missing")).when(value.isNull(), F.lit(f"{name}:type"))
     return value, error
@@ -41,7 +41,7 @@ def _code(v, name: str):
     raw, kind, missing, numeric, text = _field(v, name)
     as_number = F.try_variant_get(raw, "$", "double")
     integral = numeric & (as_number == F.floor(as_number))
-    from_text = F.when(text.rlike(INTEGER_TEXT), text.cast("bigint"))
+    from_text = F.when(text.rlike(INTEGER_TEXT), text.try_cast("bigint"))
     value = (F.when(missing, None).when(integral, F.try_variant_get(raw, "$", "bigint"))
              .when(kind == "STRING", from_text))
     error = F.when(missing, F.lit(f"{name}:missing")).when(value.isNull(), F.lit(f"{name}:type"))

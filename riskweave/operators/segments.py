@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.columns import MONEY, round_cents
-from ..functions.stats import histogram, running_totals
+from ..functions.stats import exact_quantiles, histogram, running_totals
 from ..session import materialize
 
 RFM = ("recency", "frequency", "monetary")
@@ -138,7 +138,7 @@ def rebalance_label(df: DataFrame, label: str = "is_high_risk", cluster: str = "
     ratio_r = F.when(mr > 0, F.col("recency") / mr).otherwise(0.0)
     ratio_f = F.when(mf > 0, F.col("frequency") / mf).otherwise(0.0)
     with_c = df.withColumn("c", F.when(flagged, (ratio_r + 1 - ratio_f) / 2))
-    threshold = with_c.select(F.percentile("c", q)).scalar()
+    threshold = F.lit(exact_quantiles(with_c, ["c"], [q])["c"][0]).cast("double")
     active = share > above
     out = with_c.withColumn(label, F.when(active, F.when(flagged & (F.col("c") >= threshold), 1).otherwise(0))
                             .otherwise(F.col(label)).cast("int"))
@@ -178,7 +178,7 @@ def mann_whitney(df: DataFrame, label: str = "is_high_risk", metrics: Sequence[s
     n1, n = F.col("n1").cast("double"), F.col("n").cast("double")
     n2 = n - n1
     u = F.col("R1") - n1 * (n1 + 1) / 2
-    var = n1 * n2 / 12.0 * ((n + 1) - F.col("ties") / (n * (n - 1)))
+    var = n1 * n2 / 12.0 * ((n + 1) - F.try_divide(F.col("ties"), n * (n - 1)))
     ok = (var > 0) & (n1 > 0) & (n2 > 0)
     z = F.when(ok, (F.abs(u - n1 * n2 / 2) - 0.5) / F.sqrt(var))
     out = agg.select("metric", F.col("n1").cast("bigint").alias("n1"), n2.cast("bigint").alias("n2"),

@@ -167,7 +167,7 @@ PRESETS = {
     "random_forest": Preset(
         "random_forest", _forest, {"n_estimators": 100, "max_depth": 10, "min_samples_split": 5, "max_features": "sqrt"},
         {"n_estimators": [50, 100, 200, 300], "max_depth": [5, 10, 15, 20, None], "min_samples_split": [2, 5, 10],
-         "min_samples_leaf": [1, 2, 4], "max_features": ["sqrt", "log2", None]}, weighted=True),
+         "min_samples_leaf": [1, 2, 4], "max_features": ["sqrt", "log2", "all"]}, weighted=True),
     "gradient_boosting": Preset(
         "gradient_boosting", _boosted, {"n_estimators": 100, "learning_rate": 0.1, "max_depth": 5},
         {"n_estimators": [50, 100, 200], "learning_rate": [0.001, 0.01, 0.1, 0.2], "max_depth": [3, 4, 5, 6, 7],
@@ -206,6 +206,13 @@ def pipeline_for(estimator, features: Sequence[str], label: str, weight: str | N
     return Pipeline(stages=[MedianImputer(inputCols=list(features)), assemble(features), estimator])
 
 
+def whole_features(estimator, count: int):
+    """Turn a share of the features per split into a whole number, rounded down."""
+    if estimator.hasParam("featureSubsetStrategy") and "." in (share := estimator.getOrDefault("featureSubsetStrategy")):
+        estimator.setFeatureSubsetStrategy(str(max(1, math.floor(float(share) * count + 1e-9))))
+    return estimator
+
+
 def fit_preset(train: DataFrame, features: Sequence[str], label: str, preset: str, params: dict | None = None,
                balanced: bool | None = None) -> PipelineModel:
     """Fit one preset with the given (project-style) parameters on the training rows."""
@@ -214,7 +221,7 @@ def fit_preset(train: DataFrame, features: Sequence[str], label: str, preset: st
     use_w = p.weighted if balanced is None else balanced
     data = with_weights(train, label) if use_w else train
     sum_w = data.select(F.sum("weight") if use_w else F.count(F.lit(1))).first()[0]
-    est = p.build(merged, float(sum_w))
+    est = whole_features(p.build(merged, float(sum_w)), len(features))
     return pipeline_for(est, features, label, "weight" if use_w else None).fit(data)
 
 
@@ -248,7 +255,7 @@ def cross_validate(train: DataFrame, features: Sequence[str], label: str, preset
     clf = pipe.getStages()[-1]
     for pt in points:
         merged = {**p.default, **pt}
-        est = p.build(merged, float(n_fold_train))
+        est = whole_features(p.build(merged, float(n_fold_train)), len(features))
         pm = {clf.getParam(param.name): value for param, value in est.extractParamMap().items()
               if clf.hasParam(param.name) and param.name not in ("featuresCol", "labelCol", "weightCol")}
         maps.append(pm)
@@ -260,7 +267,7 @@ def cross_validate(train: DataFrame, features: Sequence[str], label: str, preset
     order = sorted(range(len(points)), key=lambda i: (-metrics[i], i))
     rank = {i: r + 1 for r, i in enumerate(order)}
     spark = train.sparkSession
-    rows = [({k: str(v) for k, v in points[i].items()}, float(metrics[i]), rank[i]) for i in range(len(points))]
+    rows = [({k: "unlimited" if k == "max_depth" and v is None else str(v) for k, v in points[i].items()}, float(metrics[i]), rank[i]) for i in range(len(points))]
     results = spark.createDataFrame(rows, "params map<string,string>, mean_cv_roc_auc double, rank int")
     best = points[order[0]]
     data.unpersist()

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.columns import col, nan_to_null, parse_event_time, strict_event_time
-from ..functions.stats import quantile
+from ..functions.stats import exact_quantiles, quantile
 
 # ---------------------------------------------------------------- projections
 
@@ -90,7 +90,11 @@ def log_features(df: DataFrame, cols: Sequence[str], suffix: str = "_log") -> Da
 def iqr_bounds(df: DataFrame, c: str, k: float = 1.5, exact: bool = True):
     """(Q1, Q3, lower fence, upper fence) as one aggregate row."""
     x = nan_to_null(c)
-    q = df.agg(quantile(x, 0.25, exact).alias("q1"), quantile(x, 0.75, exact).alias("q3"))
+    if exact:
+        q1, q3 = exact_quantiles(df, [c], [0.25, 0.75])[c]
+        q = df.sparkSession.range(1).select(F.lit(q1).cast("double").alias("q1"), F.lit(q3).cast("double").alias("q3"))
+    else:
+        q = df.agg(quantile(x, 0.25, exact).alias("q1"), quantile(x, 0.75, exact).alias("q3"))
     return q.select("q1", "q3", (F.col("q1") - k * (F.col("q3") - F.col("q1"))).alias("lower"),
                     (F.col("q3") + k * (F.col("q3") - F.col("q1"))).alias("upper"))
 
@@ -119,12 +123,9 @@ def clip_bounds(df: DataFrame, cols: Sequence[str], lo: float = 0.01, hi: float
     """One row per column: position, lower and upper percentile, values strictly outside."""
     if not cols:
         raise ValueError("no columns to clip")
-    stats = df.agg(*[F.percentile(nan_to_null(c), [lo, hi]).alias(f"_q{i}") for i, c in enumerate(cols)])
-    stats = stats.select(F.explode(F.array(*[
-        F.struct(F.lit(i).alias("position"), F.lit(c).alias("column_name"),
-                 F.col(f"_q{i}")[0].alias("lower"), F.col(f"_q{i}")[1].alias("upper"))
-        for i, c in enumerate(cols)])).alias("s")).select("s.*")
-    return stats
+    found = exact_quantiles(df, cols, [lo, hi])
+    return df.sparkSession.createDataFrame([(i, c, *found[c]) for i, c in enumerate(cols)],
+                                           "position int, column_name string, lower double, upper double")
 
 
 def winsorize(df: DataFrame, cols: Sequence[str], lo: float = 0.01, hi: float = 0.99) -> tuple[DataFrame, DataFrame]:
@@ -192,8 +193,8 @@ class MedianImputer(_StatefulEstimator):
 
     def _fit(self, df: DataFrame) -> MedianImputerModel:
         cols = self.cols()
-        row = df.agg(*[F.median(nan_to_null(c)).alias(c) for c in cols]).first()
-        return MedianImputerModel(inputCols=cols, state={c: row[c] for c in cols})
+        found = exact_quantiles(df, cols, [0.5])
+        return MedianImputerModel(inputCols=cols, state={c: found[c][0] for c in cols})
 
 
 class ModeImputerModel(_StatefulModel):
@@ -204,13 +205,19 @@ class ModeImputerModel(_StatefulModel):
         return df.withColumns({c: F.coalesce(F.col(c), F.lit(modes[c])) for c in self.getInputCols()})
 
 
+def most_frequent(df: DataFrame, c: str):
+    """The most frequent non-null value, ties to the smallest; None if there is none."""
+    counts = df.where(F.col(c).isNotNull()).groupBy(c).agg(F.count(F.lit(1)).alias("_n"))
+    top = counts.orderBy(F.desc("_n"), F.asc(c)).select(c).first()
+    return top[0] if top else None
+
+
 class ModeImputer(_StatefulEstimator):
     """Learns each column's most frequent non-null value, ties to the smallest."""
 
     def _fit(self, df: DataFrame) -> ModeImputerModel:
         cols = self.cols()
-        row = df.agg(*[F.mode(c, True).alias(c) for c in cols]).first()
-        return ModeImputerModel(inputCols=cols, state={c: row[c] for c in cols})
+        return ModeImputerModel(inputCols=cols, state={c: most_frequent(df, c) for c in cols})
 
 
 class StandardizerModel(_StatefulModel):
@@ -289,7 +296,7 @@ class CategoryEncoder(_StatefulEstimator):
 
 class CodeMapperModel(_StatefulModel):
     """Maps category text to integer codes: the number after the last underscore for
-    identifiers such as ProviderId_4, else the 1-based position among the fitted sorted values."""
+    identifiers such as ProviderId_4, else the position among the fitted sorted values, counted on from the largest such number."""
 
     def _transform(self, df: DataFrame) -> DataFrame:
         st = self._state()
@@ -309,7 +316,9 @@ class CodeMapper(_StatefulEstimator):
         for c in cols:
             vals = [r[c] for r in df.where(F.col(c).isNotNull()).groupBy(c).count().select(c).collect()]
             plain = sorted((v for v in vals if not _has_numeric_suffix(v)), key=lambda s: s.encode("utf-32-be"))
-            state[c] = {v: i + 1 for i, v in enumerate(plain)}
+            # beyond the numbers that identifiers carry, so that no two values share a code
+            taken = max((int(v.rpartition("_")[2]) for v in vals if _has_numeric_suffix(v)), default=0)
+            state[c] = {v: taken + i + 1 for i, v in enumerate(plain)}
         return CodeMapperModel(inputCols=cols, state=state)
 
 
@@ -337,7 +346,8 @@ def standardize(df: DataFrame, cols: Sequence[str], suffix: str = "") -> tuple[D
 
 def impute_by_type(df: DataFrame, text_cols: Sequence[str], numeric_cols: Sequence[str], time_cols: Sequence[str] = (),
                    mode_below: float = 0.1, time_default: str = "2023-01-01 00:00:00") -> tuple[DataFrame, DataFrame]:
-    """Fill every gap by column type in one statistics pass and one projection.
+    """Fill every gap by column type. Gaps are counted in one pass; only columns that have
+    any get a mode or median.
 
     Text: the mode when under `mode_below` of rows are missing, else 'Unknown'. Numbers:
     interpolated median (result is double). Times: the latest time, or `time_default`.
@@ -345,9 +355,9 @@ def impute_by_type(df: DataFrame, text_cols: Sequence[str], numeric_cols: Sequen
     """
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for c in text_cols:
-        aggs += [F.count_if(F.col(c).isNull()).alias(f"{c}__n"), F.mode(c, True).alias(f"{c}__v")]
+        aggs.append(F.count_if(F.col(c).isNull()).alias(f"{c}__n"))
     for c in numeric_cols:
-        aggs += [F.count_if(nan_to_null(c).isNull()).alias(f"{c}__n"), F.median(nan_to_null(c)).alias(f"{c}__v")]
+        aggs.append(F.count_if(nan_to_null(c).isNull()).alias(f"{c}__n"))
     for c in time_cols:
         aggs += [F.count_if(F.col(c).isNull()).alias(f"{c}__n"), F.max(c).alias(f"{c}__v")]
     st = df.agg(*aggs).first()
@@ -356,15 +366,16 @@ def impute_by_type(df: DataFrame, text_cols: Sequence[str], numeric_cols: Sequen
     for c in text_cols:
         n = st[f"{c}__n"]
         if n:
-            use_mode = n / rows < mode_below and st[f"{c}__v"] is not None
-            value = st[f"{c}__v"] if use_mode else "Unknown"
+            value = most_frequent(df, c) if n / rows < mode_below else None
+            use_mode = value is not None
+            value = value if use_mode else "Unknown"
             fills[c] = F.coalesce(F.col(c), F.lit(value))
             report.append((c, "mode" if use_mode else "unknown", str(value), n))
-    for c in numeric_cols:
-        n = st[f"{c}__n"]
-        if n:
-            fills[c] = F.coalesce(nan_to_null(c), F.lit(st[f"{c}__v"]).cast("double"))
-            report.append((c, "median", repr(st[f"{c}__v"]), n))
+    gaps = [c for c in numeric_cols if st[f"{c}__n"]]
+    medians = exact_quantiles(df, gaps, [0.5]) if gaps else {}
+    for c in gaps:
+        fills[c] = F.coalesce(nan_to_null(c), F.lit(medians[c][0]).cast("double"))
+        report.append((c, "median", repr(medians[c][0]), st[f"{c}__n"]))
     for c in time_cols:
         n = st[f"{c}__n"]
         if n:

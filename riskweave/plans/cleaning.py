@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.columns import nan_to_null, parse_event_time, round_cents
+from ..functions.stats import exact_quantiles
 from ..operators import customers as cust
 from ..operators import transforms as tf
-from ..session import materialize, output_dir, use_utc
+from ..session import materialize, output_dir, run_dir, use_utc
 from ..sources.files import save_model, write_features, write_table
 from ..sources.tables import PAYMENT_CATEGORIES, read_definitions, read_merchant_payments, read_payments
 from .customers import payments as typed
@@ -117,7 +118,7 @@ def impute_by_type(spark: SparkSession, base_dir: str) -> DataFrame:
     use_utc(spark)
     df = read_payments(spark, base_dir).withColumn("TransactionStartTime", parse_event_time("TransactionStartTime"))
     filled, report = tf.impute_by_type(df, TEXT_COLUMNS, NUMERIC_FILL, ["TransactionStartTime"])
-    write_table(report, output_dir(spark, "impute_by_type") + "/report")
+    write_table(report, run_dir(spark, "impute_by_type") + "/report")
     casts = {"Value": "double", "Amount": "double", "CountryCode": "bigint", "PricingStrategy": "bigint",
              "FraudResult": "bigint"}
     return filled.select(*[F.col(c).cast(casts[c]).alias(c) if c in casts else F.col(c) for c in ALL_COLUMNS])
@@ -170,7 +171,7 @@ def one_hot_categories(spark: SparkSession, base_dir: str) -> DataFrame:
     df = read_merchant_payments(spark, base_dir)
     fit_rows = df.where(F.col("TransactionDate") < F.lit("2024-07-01 00:00:00").cast("timestamp"))
     model = tf.CategoryEncoder(inputCols=["TransactionType", "MerchantCategory"], as_array=True).fit(fit_rows)
-    out = output_dir(spark, "one_hot_categories")
+    out = run_dir(spark, "one_hot_categories")
     cats = model.categories()
     spark.createDataFrame([(c, i, v) for c in cats for i, v in enumerate(cats[c])],
                           "column_name string, position int, value string").write.mode("overwrite").parquet(out + "/values")
@@ -190,7 +191,7 @@ def ingest_payments(spark: SparkSession, base_dir: str) -> DataFrame:
     valid = staged.where(F.col("_t").isNotNull() & amount_ok).withColumn("TransactionStartTime", F.col("_t")).drop("_t")
     quarantine = staged.where(F.col("_t").isNull() | ~amount_ok).withColumn(
         "reason", F.when(F.col("_t").isNull(), "bad_time").otherwise("bad_amount")).drop("_t")
-    out = output_dir(spark, "ingest_payments")
+    out = run_dir(spark, "ingest_payments")
     write_table(valid, out + "/clean")
     write_table(quarantine, out + "/quarantine")
     clean = spark.read.parquet(out + "/clean")
@@ -208,7 +209,7 @@ INGEST_PAYMENTS_SQL = "WITH " + TYPED_PAYMENTS + "\nSELECT " + ", ".join(
 def transaction_feature_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every payment as a numeric feature array; names and fitted model written beside."""
     matrix, names, model = tf.transaction_features(read_payments(spark, base_dir))
-    out = output_dir(spark, "transaction_feature_matrix")
+    out = run_dir(spark, "transaction_feature_matrix")
     write_features(matrix, names, out)
     save_model(model, out + "/model")
     return spark.read.parquet(out + "/matrix")
@@ -233,7 +234,7 @@ def customer_profile_unclipped(spark: SparkSession, base_dir: str) -> tuple[Data
 def build_customer_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """The cleaned per-customer profile with 1st/99th percentile clipping, written as
     processed_data with its fill and clip reports."""
-    out = output_dir(spark, "customer_profile")
+    out = run_dir(spark, "customer_profile")
     defs = read_definitions(spark, base_dir)
     write_table(defs, out + "/data_dictionary")
     profile, fill_report = customer_profile_unclipped(spark, base_dir)
@@ -251,19 +252,24 @@ def winsorize_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def label_by_amount_quantile(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Customers flagged when their (clipped) amount_sum is strictly above its 75th
+    """Every customer's total amount and high-risk label."""
+    return labelled_customers(spark, base_dir).select("CustomerId", "amount_sum", "is_high_risk")
+
+
+def labelled_customers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The profile with its label: customers flagged when their (clipped) amount_sum is strictly above its 75th
     percentile; the labelled profile is written as processed_data_complete."""
     profile = build_customer_profile(spark, base_dir)
     labelled = labelled_profile(profile)
-    out = output_dir(spark, "customer_profile")
+    out = run_dir(spark, "customer_profile")
     write_table(labelled, out + "/processed_data_complete")
     complete = spark.read.parquet(out + "/processed_data_complete")
     write_table(complete.groupBy("is_high_risk").count(), out + "/label_counts")
-    return complete.select("CustomerId", "amount_sum", "is_high_risk")
+    return complete
 
 
 def labelled_profile(profile: DataFrame, col: str = "amount_sum", q: float = 0.75) -> DataFrame:
-    threshold = profile.select(F.percentile(col, q)).scalar()
+    threshold = F.lit(exact_quantiles(profile, [col], [q])[col][0]).cast("double")
     return profile.withColumn("is_high_risk", F.when(F.col(col) > threshold, 1).otherwise(0).cast("int"))
 
 

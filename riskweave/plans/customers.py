@@ -8,14 +8,16 @@ shared output folder.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..functions.columns import MONEY
+from ..functions.columns import whole_days as whole_days_between
 from ..operators import customers as ops
 from ..operators.transforms import transaction_features, typed_payments
-from ..session import output_dir, use_utc
-from ..sources.files import write_features, write_table
-from ..sources.tables import PAYMENT_CATEGORIES, read_merchant_payments, read_payments
+from ..session import run_dir, use_utc
+from ..sources.files import read_exact_csv, write_exact_csv, write_features, write_table
+from ..sources.tables import PAYMENT_CATEGORIES, SCHEMAS, read_merchant_payments, read_payments
 from .sql_common import CUSTOMER_FEATURES, TYPED_PAYMENTS, cents, whole_days
 
 
@@ -148,7 +150,7 @@ def build_customer_features(spark: SparkSession, base_dir: str) -> DataFrame:
     raw = read_payments(spark, base_dir)
     tx = payments(spark, base_dir)
     features = ops.customer_features(tx)
-    out = output_dir(spark, "customer_features")
+    out = run_dir(spark, "customer_features")
     write_table(features, out + "/table")
     matrix, names, _ = transaction_features(raw)
     write_features(matrix, names, out + "/transaction_features")
@@ -166,3 +168,42 @@ SELECT CustomerId,
   count(*) AS transaction_count,
   coalesce(sum(CAST(amt AS DECIMAL(38,6))), 0)::DOUBLE AS total_amount
 FROM p GROUP BY CustomerId"""
+
+
+def payments_csv_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Export all payments as CSV and load them back, so that jobs can start from CSV."""
+    path = run_dir(spark, "payments_csv")
+    write_exact_csv(read_payments(spark, base_dir), path)
+    return read_exact_csv(spark, path, SCHEMAS["payments"])
+
+
+def rfm_monthly(df: DataFrame, key: str = "CustomerId", time: str = "t", amount: str = "amt") -> DataFrame:
+    """Recency, frequency and monetary value of each customer at every month end from their first row on.
+
+    Rows are summed per customer and month first; the running totals then go over months only."""
+    dated = df.where(F.col(time).isNotNull())
+    monthly = dated.groupBy(key, F.trunc(time, "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.when(F.col(amount) > 0, F.col(amount)).cast(MONEY)).alias("m"), F.max(time).alias("latest"))
+    last = dated.select(F.trunc(F.max(time), "month")).scalar()
+    months = monthly.groupBy(key).agg(F.min("month").alias("first")).select(
+        key, F.explode(F.sequence("first", last, F.expr("interval 1 month"))).alias("month"))
+    so_far = Window.partitionBy(key).orderBy("month")
+    end = F.add_months("month", 1)
+    return months.join(monthly, [key, "month"], "left").select(
+        F.last_day("month").alias("month_end"), key, whole_days_between(F.max("latest").over(so_far), end.cast("timestamp")).alias("recency"),
+        F.sum("n").over(so_far).alias("frequency"), F.coalesce(F.sum("m").over(so_far).cast("double"), F.lit(0.0)).alias("monetary"))
+
+
+def customer_rfm_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How each customer's activity stood at every month end."""
+    use_utc(spark)
+    return rfm_monthly(payments(spark, base_dir))
+
+
+CUSTOMER_RFM_MONTHLY_SQL = f"WITH {TYPED_PAYMENTS}" + """,
+d AS (SELECT CustomerId, t, amt FROM p WHERE t IS NOT NULL),
+e AS (SELECT unnest(generate_series(date_trunc('month', min(t)), date_trunc('month', max(t)), INTERVAL 1 MONTH)) + INTERVAL 1 MONTH AS e FROM d)
+SELECT CAST(e - INTERVAL 1 DAY AS DATE) AS month_end, CustomerId,
+  CAST(floor((epoch_us(CAST(e AS TIMESTAMP)) - epoch_us(max(t))) / 86400000000) AS BIGINT) AS recency, count(*) AS frequency,
+  coalesce(CAST(sum(CAST(amt AS DECIMAL(38, 6))) FILTER (WHERE amt > 0) AS DOUBLE), 0.0) AS monetary
+FROM e JOIN d ON t < e GROUP BY e, CustomerId"""

@@ -10,7 +10,6 @@ Its label is defined by amount_sum, so amount_sum is never a feature.
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
 import os
 import traceback
 
@@ -21,9 +20,11 @@ from pyspark.sql import functions as F
 from ..operators import metrics as met
 from ..operators import training as trn
 from ..operators.transforms import MedianImputer, Standardizer, assemble
-from ..session import output_dir
+from ..session import output_dir, path_exists, run_dir, table_tag
 from ..sources.files import load_model, save_model, write_report, write_table
-from .cleaning import label_by_amount_quantile
+from ..sources.tables import table_path
+from .cleaning import build_customer_profile, labelled_customers
+from .segmentation import proxy_target_capped
 
 LABEL = "is_high_risk"
 KEY = "CustomerId"
@@ -32,26 +33,25 @@ FEATURES = ["amount_count", "amount_mean", "amount_std", "amount_min", "amount_m
 DEFAULT_MODELS = ["logistic_regression", "random_forest", "boosted_colsample", "boosted_balanced"]
 
 
-def dataset_tag(base_dir: str) -> str:
-    """Short stable tag of an input folder, so models trained on different inputs do not mix."""
-    return hashlib.sha1(os.path.abspath(base_dir).encode()).hexdigest()[:12]
+def dataset_tag(spark: SparkSession, base_dir: str) -> str:
+    """Short tag of the stored payments, so models trained on different data do not mix."""
+    return table_tag(spark, table_path(base_dir, "payments"))
 
 
 def labelled_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """The profile with is_high_risk, rebuilt from the payments and read back from storage."""
-    label_by_amount_quantile(spark, base_dir)
-    return spark.read.parquet(output_dir(spark, "customer_profile") + "/processed_data_complete")
+    return labelled_customers(spark, base_dir)
 
 
 def training_split(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The labelled profile with its stratified train/test assignment, written once per
-    input folder and read back, so every model of a run sees the same rows."""
-    path = output_dir(spark, "splits", dataset_tag(base_dir))
-    split = trn.stratified_split(labelled_profile(spark, base_dir), KEY, LABEL, test_size=0.2, seed=trn.SEED)
-    write_table(split, path + "/split")
-    out = spark.read.parquet(path + "/split")
-    write_table(trn.split_report(out, LABEL), path + "/report")
-    return out
+    """The labelled profile with its stratified train/test assignment, written once
+    for the payments as they are and read back, so every model sees the same rows."""
+    path = output_dir(spark, "splits", dataset_tag(spark, base_dir))
+    if not path_exists(spark, path + "/split/_SUCCESS"):
+        split = trn.stratified_split(labelled_profile(spark, base_dir), KEY, LABEL, test_size=0.2, seed=trn.SEED)
+        write_table(split, path + "/split")
+        write_table(trn.split_report(spark.read.parquet(path + "/split"), LABEL), path + "/report")
+    return spark.read.parquet(path + "/split")
 
 
 def stratified_split(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -86,7 +86,7 @@ def record_run(spark: SparkSession, base_dir: str, model: str, search: str, para
     m = metrics or {}
     row = (model, search, {k: str(v) for k, v in params.items()}, cv, m.get("accuracy"), m.get("precision"),
            m.get("recall"), m.get("f1"), m.get("roc_auc"), error)
-    path = output_dir(spark, "runs", dataset_tag(base_dir), f"model={model}", f"search={search}")
+    path = output_dir(spark, "runs", dataset_tag(spark, base_dir), f"model={model}", f"search={search}")
     spark.createDataFrame([row], RUN_SCHEMA).drop("model", "search").coalesce(1).write.mode("overwrite").parquet(path)
 
 
@@ -135,7 +135,7 @@ FOREST_SEARCH_GRID = {"n_estimators": [50, 100], "max_depth": [5, 10]}
 def _search(spark, base_dir, points, search):
     train, _ = _sides(spark, base_dir)
     results, best, refit = trn.cross_validate(train, FEATURES, LABEL, "random_forest", points, KEY, folds=3)
-    save_model(refit, output_dir(spark, "models", dataset_tag(base_dir), f"random_forest_{search}_search"))
+    save_model(refit, output_dir(spark, "models", dataset_tag(spark, base_dir), f"random_forest_{search}_search"))
     return results
 
 
@@ -156,7 +156,7 @@ def train_all_models(spark: SparkSession, base_dir: str, models=tuple(DEFAULT_MO
     model, the leaderboard and the chosen (best test ROC-AUC) model."""
     train, test = _sides(spark, base_dir)
     train = train.checkpoint(eager=True).persist()
-    tag = dataset_tag(base_dir)
+    tag = dataset_tag(spark, base_dir)
     rows = []
     for name in models:
         preset = trn.PRESETS[name]
@@ -174,7 +174,7 @@ def train_all_models(spark: SparkSession, base_dir: str, models=tuple(DEFAULT_MO
                              f"{type(exc).__name__}: {exc}\n{traceback.format_exc(limit=2)}"))
     train.unpersist()
     runs = spark.createDataFrame(rows, RUN_SCHEMA)
-    out = output_dir(spark, "train_all_models", tag)
+    out = run_dir(spark, "train_all_models")
     write_table(runs, out + "/runs")
     runs = spark.read.parquet(out + "/runs")
     ordered = runs.withColumn("run_order", F.monotonically_increasing_id())
@@ -190,9 +190,61 @@ def train_all_models(spark: SparkSession, base_dir: str, models=tuple(DEFAULT_MO
     return runs
 
 
+PROXY_FEATURES = ["amount_mean", "amount_std", "amount_min", "amount_max", "amount_median", "transaction_frequency_days"]
+PROXY_GRIDS = {"logistic_regression": {"C": [0.01, 0.1, 1, 10]},
+               "random_forest": {"n_estimators": [50, 100], "max_depth": [5, 10]}}
+
+
+def train_and_choose(data: DataFrame, features: list[str], out: str, grids: dict[str, dict]) -> DataFrame:
+    """Search one short grid per model by cross-validation and mark the model with the best score.
+
+    Writes the runs, the leaderboard, the refit models and the chosen one under ``out``. A model
+    that fails is reported with its error and the others still run; if all fail, so does the job.
+    """
+    missing = [c for c in [KEY, LABEL, *features] if c not in data.columns]
+    if missing:
+        raise ValueError(f"training needs the missing columns {', '.join(missing)}")
+    spark = data.sparkSession
+    write_table(trn.stratified_split(data, KEY, LABEL, test_size=0.2, seed=trn.SEED), out + "/split")
+    split = spark.read.parquet(out + "/split")
+    train, test = split.where("split = 'train'"), split.where("split = 'test'")
+    rows = []
+    for name, grid in grids.items():
+        try:
+            points, best, refit = trn.cross_validate(train, features, LABEL, name, trn.grid_points(grid), KEY, folds=3)
+            write_table(points, f"{out}/runs/model={name}")
+            save_model(refit, f"{out}/models/{name}")
+            m = test_metrics(trn.score(refit, test, KEY, keep=[LABEL]))
+            rows.append([name, {k: str(v) for k, v in best.items()}, points.where("rank = 1").first()["mean_cv_roc_auc"],
+                         m["accuracy"], m["precision"], m["recall"], m["f1"], m["roc_auc"], False, None])
+        except Exception as error:
+            rows.append([name, {}, *[None] * 6, False, f"{type(error).__name__}: {error}"])
+    fitted = [r for r in rows if r[2] is not None]
+    if not fitted:
+        raise RuntimeError("no model could be trained: " + "; ".join(r[-1] for r in rows))
+    best = max(fitted, key=lambda r: r[2])
+    best[-2] = True
+    save_model(load_model(f"{out}/models/{best[0]}"), f"{out}/models/chosen")
+    result = spark.createDataFrame([tuple(r) for r in rows], (
+        "model string, params map<string,string>, cv_roc_auc double, test_accuracy double, test_precision double, "
+        "test_recall double, test_f1 double, test_roc_auc double, chosen boolean, error string"))
+    board = result.select(F.monotonically_increasing_id().alias("run_order"), "model", F.lit("grid").alias("search"), *[
+        F.col(f"test_{m}").alias(m) for m in ("accuracy", "precision", "recall", "f1", "roc_auc")])
+    write_table(trn.leaderboard(board), out + "/leaderboard")
+    return result
+
+
+def train_proxy_models(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Compare two classifiers on the clustered high-risk label and save the better one. Columns that
+    restate what the label was made from are no features."""
+    labels = proxy_target_capped(spark, base_dir).select(KEY, LABEL)
+    data = build_customer_profile(spark, base_dir).join(labels, KEY)
+    return train_and_choose(data, PROXY_FEATURES, run_dir(spark, "proxy_models"), PROXY_GRIDS)
+
+
 def _quick_models(spark: SparkSession, base_dir: str) -> DataFrame:
     train, test = _sides(spark, base_dir)
-    tag = dataset_tag(base_dir)
+    tag = dataset_tag(spark, base_dir)
     rows = []
     for name, preset, params in (
             ("logistic_regression", "logistic_regression", {"C": 1.0, "penalty": "l2", "max_iter": 1000}),
@@ -217,17 +269,19 @@ def train_quick_models(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def chosen_model_path(spark: SparkSession, base_dir: str) -> str:
-    return output_dir(spark, "models", dataset_tag(base_dir), "chosen")
+    return output_dir(spark, "models", dataset_tag(spark, base_dir), "chosen")
 
 
 def evaluate_saved_model(spark: SparkSession, base_dir: str, model_path: str | None = None) -> DataFrame:
     """Load a saved model (the chosen one by default, trained first if there is none), score
     the held-out customers and write the JSON report and both curve tables."""
     path = model_path or chosen_model_path(spark, base_dir)
-    if not os.path.exists(path.replace("file:", "") + "/metadata"):
+    if not path_exists(spark, path + "/metadata"):
         _quick_models(spark, base_dir)
     model = load_model(path)
-    _, test = _sides(spark, base_dir)
+    # models lie in a folder named like the split they were trained with
+    own = output_dir(spark, "splits", path.rstrip("/").split("/")[-2], "split")
+    test = spark.read.parquet(own).where("split = 'test'") if path_exists(spark, own) else _sides(spark, base_dir)[1]
     scored = trn.score(model, test, KEY, keep=[LABEL]).select(
         F.col(LABEL).alias("label"), "prediction", F.col("probability").alias("score")).persist()
     counts = met.confusion_matrix(scored)
@@ -243,7 +297,7 @@ def evaluate_saved_model(spark: SparkSession, base_dir: str, model_path: str | N
         met.roc_auc(scored).select("roc_auc").scalar().alias("roc_auc"),
         met.average_precision(scored).select("average_precision").scalar().alias("average_precision"),
         report_arr.alias("report"))
-    target = output_dir(spark, "evaluation", dataset_tag(base_dir))
+    target = run_dir(spark, "evaluation")
     write_table(out, target + "/summary")
     result = spark.read.parquet(target + "/summary")
     write_report(result, target + "/report")
@@ -275,7 +329,7 @@ def model_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
         assemble(FEATURES + onehot),
         RandomForestClassifier(numTrees=10, seed=trn.SEED, labelCol=LABEL, featuresCol="features")])
     model = pipe.fit(train)
-    path = output_dir(spark, "models", dataset_tag(base_dir), "round_trip")
+    path = output_dir(spark, "models", dataset_tag(spark, base_dir), "round_trip")
     save_model(model, path)
     reloaded = load_model(path)
     prob = vector_to_array("probability")[1]

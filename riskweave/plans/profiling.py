@@ -12,7 +12,7 @@ from ..functions.stats import histogram
 from ..operators import profile as ops
 from ..operators.customers import transaction_counts
 from ..operators.transforms import log1p_or_null
-from ..session import output_dir, use_utc
+from ..session import run_dir, use_utc
 from ..sources.files import write_table
 from ..sources.tables import PAYMENT_IDS, PAYMENT_NUMERIC, read_definitions, read_merchant_payments, read_payments, read_requests
 from .customers import payments as typed
@@ -36,7 +36,7 @@ def column_overview(spark: SparkSession, base_dir: str) -> DataFrame:
         "merchant_payments": read_merchant_payments(spark, base_dir),
         "risk_requests": read_requests(spark, base_dir),
     }
-    out = output_dir(spark, "column_overview")
+    out = run_dir(spark, "column_overview")
     for name, df in tables.items():
         write_table(ops.preview(df), f"{out}/preview_{name}")
     defs = read_definitions(spark, base_dir)
@@ -222,7 +222,7 @@ def approx_amount_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
 def eda_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """The exploratory profile of the payments export, end to end: every section is written
     as its own table under the output folder; returns one row per section with its size."""
-    out = output_dir(spark, "eda_report")
+    out = run_dir(spark, "eda_report")
     sections = {
         "column_overview": column_overview, "describe_numeric": describe_numeric, "cardinality": cardinality,
         "value_counts": value_counts, "missing_report": missing_report, "correlation_matrix": correlation_matrix,

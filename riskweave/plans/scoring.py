@@ -1,27 +1,25 @@
 """Scoring jobs for stored requests: validation, the request model and batch scoring.
 
 The request model takes the twelve request fields: seven amount statistics and five
-integer category codes. It is trained on the labelled customer profile, whose most
-common categories are turned into the same codes (the number in identifiers such as
+integer category codes. It is trained on the customer profile with the clustered
+high-risk label, which no request field restates; the profile's most common categories are turned into the same codes (the number in identifiers such as
 ProviderId_4, else the position among the sorted values), and saved as one pipeline.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import requests as req
 from ..operators import training as trn
 from ..operators.transforms import CodeMapper
-from ..session import output_dir, use_utc
+from ..session import materialize, output_dir, path_exists, run_dir, use_utc
 from ..sources.files import load_model, save_model, write_table
 from ..sources.tables import read_requests
-from .modelling import KEY, LABEL, dataset_tag, training_split
-
-PROFILE_TO_REQUEST = {f: f for f in req.NUMBER_FIELDS} | {c: c for c in req.CODE_FIELDS}
+from .cleaning import build_customer_profile
+from .modelling import KEY, LABEL, dataset_tag
+from .segmentation import proxy_target_capped
 
 
 def validate_requests(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -31,31 +29,26 @@ def validate_requests(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def request_model_path(spark: SparkSession, base_dir: str) -> str:
-    return output_dir(spark, "models", dataset_tag(base_dir), "request_model")
+    return output_dir(spark, "models", dataset_tag(spark, base_dir), "request_model")
 
 
 def train_request_model(spark: SparkSession, base_dir: str) -> str:
     """Fit the request classifier (balanced 100-tree forest) on the training customers and
     save it; returns its path."""
-    split = training_split(spark, base_dir)
-    train = split.where(F.col("split") == "train")
+    labels = proxy_target_capped(spark, base_dir).select(KEY, LABEL)
+    labelled = materialize(build_customer_profile(spark, base_dir).join(labels, KEY))
+    train = trn.stratified_split(labelled, KEY, LABEL, test_size=0.2, seed=trn.SEED).where("split = 'train'")
     codes = CodeMapper(inputCols=req.CODE_FIELDS).fit(train)
     coded = codes.transform(train)
     model = trn.fit_preset(coded, req.REQUEST_FIELDS, LABEL, "random_forest")
     path = request_model_path(spark, base_dir)
     save_model(model, path)
-    save_model(_as_pipeline(codes), path + "_codes")
     return path
 
 
-def _as_pipeline(stage):
-    from pyspark.ml import PipelineModel
-    return PipelineModel(stages=[stage])
-
-
 def ensure_request_model(spark: SparkSession, base_dir: str) -> str:
     path = request_model_path(spark, base_dir)
-    if not os.path.exists(path.replace("file:", "") + "/metadata"):
+    if not path_exists(spark, path + "/metadata"):
         train_request_model(spark, base_dir)
     return path
 
@@ -74,7 +67,7 @@ def score_requests_batch(spark: SparkSession, base_dir: str, model_path: str | N
     model = load_model(path)
     checked = validate_requests(spark, base_dir)
     valid = checked.where("valid").dropDuplicates(["request_id"])
-    out = output_dir(spark, "score_requests_batch", dataset_tag(base_dir))
+    out = run_dir(spark, "score_requests_batch")
     write_table(checked.where(~F.col("valid")).select("request_id", "received_at", "errors"), out + "/rejects")
     write_table(score_valid(model, valid), out + "/results")
     return spark.read.parquet(out + "/results")

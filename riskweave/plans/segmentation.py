@@ -19,7 +19,7 @@ from ..operators import customers as cust
 from ..operators import labels as lab
 from ..operators import segments as seg
 from ..operators import transforms as tf
-from ..session import materialize, output_dir, use_utc
+from ..session import materialize, run_dir, use_utc
 from ..sources.files import write_report, write_table
 from ..sources.tables import read_merchant_payments
 from .customers import payments
@@ -71,7 +71,7 @@ def kmeans_segments(spark: SparkSession, base_dir: str) -> DataFrame:
     result = clu.kmeans_best(points, SCALED, k=3, restarts=10, seed=42)
     report = spark.createDataFrame([(i, c, result.inertia, result.seed) for i, c in enumerate(result.centres)],
                                    "cluster int, centre array<double>, inertia double, seed int")
-    write_table(report, output_dir(spark, "kmeans_segments") + "/centres")
+    write_table(report, run_dir(spark, "kmeans_segments") + "/centres")
     return result.assignments
 
 
@@ -113,7 +113,7 @@ def proxy_target_capped(spark: SparkSession, base_dir: str) -> DataFrame:
     if n < 10:
         raise ValueError(f"need at least 10 customers to derive a proxy label, got {n}")
     segmented = _segment(rfm, "capped", restarts=10)
-    out_dir = output_dir(spark, "proxy_target_capped")
+    out_dir = run_dir(spark, "proxy_target_capped")
     write_table(segmented, out_dir + "/segmented")
     segmented = spark.read.parquet(out_dir + "/segmented")
     scores = seg.cluster_risk_ratio(segmented)
@@ -146,7 +146,7 @@ def proxy_target_log(spark: SparkSession, base_dir: str) -> DataFrame:
     """Log recipe end to end; writes the labelled customers, the cluster scores in
     descending order, and the group comparison and rank test."""
     rfm = cust.rfm(payments(spark, base_dir), offset_days=1, dated_only=True)
-    out_dir = output_dir(spark, "proxy_target_log")
+    out_dir = run_dir(spark, "proxy_target_log")
     result = _log_recipe_labels(spark, rfm, out_dir)
     write_table(seg.compare_groups(result), out_dir + "/compare_groups")
     write_table(seg.mann_whitney(result), out_dir + "/mann_whitney")
@@ -157,7 +157,7 @@ def proxy_target_raw(spark: SparkSession, base_dir: str) -> DataFrame:
     """Raw recipe end to end; writes the labelled payments and the cluster profile."""
     tx = payments(spark, base_dir)
     rfm = cust.rfm(tx, offset_days=1, dated_only=True)
-    out_dir = output_dir(spark, "proxy_target_raw")
+    out_dir = run_dir(spark, "proxy_target_raw")
     segmented = _segment(rfm, "raw", restarts=10)
     write_table(segmented, out_dir + "/segmented")
     segmented = spark.read.parquet(out_dir + "/segmented")
@@ -176,7 +176,7 @@ def proxy_target_merchant(spark: SparkSession, base_dir: str) -> DataFrame:
     use_utc(spark)
     tx = read_merchant_payments(spark, base_dir)
     rfm = cust.rfm(tx, "CustomerId", "TransactionDate", "TransactionAmount", offset_days=1, dated_only=True)
-    out_dir = output_dir(spark, "proxy_target_merchant")
+    out_dir = run_dir(spark, "proxy_target_merchant")
     result = _log_recipe_labels(spark, rfm, out_dir)
     write_table(cust.customer_summary(tx, "CustomerId", "TransactionDate", "TransactionAmount"),
                 out_dir + "/customer_summary")

@@ -8,8 +8,9 @@ folder, so nothing ever lands on a machine-local disk of a cluster node.
 
 from __future__ import annotations
 
-import os
+import hashlib
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -69,10 +70,38 @@ def output_dir(spark: SparkSession, *parts: str) -> str:
     if not root:
         root = checkpoint_dir(spark) + "/riskweave-output"
         spark.conf.set(OUTPUT_CONF, root)
-    path = "/".join([root.rstrip("/"), *parts])
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.replace("file:", ""), exist_ok=True)
-    return path
+    return "/".join([root.rstrip("/"), *parts])
+
+
+def run_dir(spark: SparkSession, *parts: str) -> str:
+    """A new folder for what one call of a job writes, so that frames read from
+    earlier calls stay readable."""
+    return output_dir(spark, *parts, uuid.uuid4().hex)
+
+
+def _hadoop_path(spark: SparkSession, path: str):
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark._jsc.hadoopConfiguration()), found
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether Spark's file system has this file or folder."""
+    files, found = _hadoop_path(spark, path)
+    return files.exists(found)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    files, found = _hadoop_path(spark, path)
+    return files.exists(found) and files.getFileStatus(found).isDirectory()
+
+
+def table_tag(spark: SparkSession, path: str) -> str:
+    """Short tag of a stored table's place and state: it changes when the table is written anew."""
+    files, found = _hadoop_path(spark, path)
+    state = ""
+    if files.exists(found):
+        state = "|".join(f"{f.getPath().getName()}:{f.getLen()}:{f.getModificationTime()}" for f in files.listStatus(found))
+    return hashlib.sha1(f"{files.makeQualified(found)}|{state}".encode()).hexdigest()[:12]
 
 
 def materialize(df):

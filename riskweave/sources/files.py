@@ -32,6 +32,43 @@ def write_csv(df: DataFrame, path: str, columns: Sequence[str] | None = None) ->
     df.write.mode("overwrite").option("header", True).csv(path)
 
 
+#: Escapes that keep each row on one line and a missing value apart from an empty text.
+ESCAPES = (("\\", "\\b"), ("\n", "\\n"), ("\r", "\\r"))
+MISSING, EMPTY = "\\N", "\\E"
+EXACT = {"header": True, "quoteAll": True, "escape": '"', "ignoreLeadingWhiteSpace": False,
+         "ignoreTrailingWhiteSpace": False}
+
+
+def write_exact_csv(df: DataFrame, path: str) -> None:
+    """Header CSV from which read_exact_csv restores every value unchanged."""
+    def escaped(c):
+        text = F.col(c).cast("string")
+        for plain, code in ESCAPES:
+            text = F.replace(text, F.lit(plain), F.lit(code))
+        return F.when(text == "", EMPTY).otherwise(F.coalesce(text, F.lit(MISSING))).alias(c)
+
+    df.select(*map(escaped, df.columns)).write.mode("overwrite").options(**EXACT).csv(path)
+
+
+def read_exact_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Rows written by write_exact_csv, by the names in the header, typed as declared.
+
+    Fails with the name of a declared column that the header lacks."""
+    header = spark.read.options(**EXACT).csv(path).columns
+    missing = [f.name for f in schema if f.name not in header]
+    if missing:
+        raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
+    rows = spark.read.options(**EXACT).schema(T.StructType([T.StructField(c, T.StringType()) for c in header])).csv(path)
+
+    def restored(field):
+        text = F.when(F.col(field.name) != MISSING, F.col(field.name))
+        for plain, code in reversed(ESCAPES):
+            text = F.replace(text, F.lit(code), F.lit(plain))
+        return F.when(F.col(field.name) == EMPTY, "").otherwise(text).cast(field.dataType).alias(field.name)
+
+    return rows.select(*map(restored, schema))
+
+
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Parquet table, replacing earlier output."""
     writer = df.write.mode("overwrite")

@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from ..operators import requests as req
 from ..plans.modelling import dataset_tag
 from ..plans.scoring import ensure_request_model, score_valid
-from ..session import output_dir, use_utc
+from ..session import is_folder, output_dir, use_utc
 from ..sources.files import load_model
-from ..sources.tables import RISK_REQUESTS_SCHEMA
+from ..sources.tables import RISK_REQUESTS_SCHEMA, table_path
 
 
 def start_scoring_stream(spark: SparkSession, source: str, model_path: str, out_dir: str,
@@ -63,5 +63,8 @@ def run_to_end(spark: SparkSession, source: str, model_path: str, out_dir: str,
 def score_requests_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream the stored requests through validation and scoring to the end of the input."""
     model_path = ensure_request_model(spark, base_dir)
-    out_dir = output_dir(spark, "score_requests_stream", dataset_tag(base_dir))
+    out_dir = output_dir(spark, "score_requests_stream", dataset_tag(spark, base_dir))
+    table = table_path(base_dir, "risk_requests")
+    if is_folder(spark, table):
+        return run_to_end(spark, table, model_path, out_dir)
     return run_to_end(spark, base_dir, model_path, out_dir, file_glob="risk_requests.parquet")

@@ -12,6 +12,7 @@ CASES = [
     (jobs.customer_summary, jobs.CUSTOMER_SUMMARY_SQL),
     (jobs.transaction_counts, jobs.TRANSACTION_COUNTS_SQL),
     (jobs.top_customers, jobs.TOP_CUSTOMERS_SQL),
+    (jobs.customer_rfm_monthly, jobs.CUSTOMER_RFM_MONTHLY_SQL),
     (jobs.build_customer_features, jobs.BUILD_CUSTOMER_FEATURES_SQL),
 ]
 
