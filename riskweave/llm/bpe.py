@@ -20,10 +20,12 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .tables import few_rows
+
 #: How byte-level vocabularies of this family split a text into words before merging.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 BLANKS = "\t\n\v\f\r \x85\xa0\u1680\u2028\u2029\u202f\u205f\u3000" + "".join(map(chr, range(0x2000, 0x200B)))
-KEPT = 300_000  # fragments that a worker remembers
+KEPT = 200_000  # fragments that a worker remembers
 KEPT_CHARS = 64  # longer ones are not remembered
 
 
@@ -100,7 +102,7 @@ def encode_documents(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", t
     unsigned 32-bit). ``vocabulary`` is the path of a byte-level BPE file that every worker can
     read. The names of special tokens in a text give their ids. Null and empty texts have no tokens."""
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in few_rows(batches):
             ids = [codec(vocabulary).encode(t.as_py()) for t in batch.column(1)]
             yield pa.record_batch({"id": batch.column(0), "n_tokens": pa.array([len(i) // 4 for i in ids], pa.int64()),
                                    "ids": pa.array(ids, pa.binary())})

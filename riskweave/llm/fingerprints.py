@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .shingles import shingle_set
+from .tables import few_rows
 
 KEPT = 128
 WIDTH = 5
@@ -98,7 +99,7 @@ def compare_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last = None
-        for batch in batches:
+        for batch in few_rows(batches):
             found = []
             for part, copy, key, text in zip(*(batch.column(c) for c in ("part", "copy", "id", "text"))):
                 text, part = text.as_py() or "", part.as_py()

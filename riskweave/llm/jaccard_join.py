@@ -19,14 +19,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from .shingles import mix, shingle_set
-from .tables import connected_components, stored
+from .tables import connected_components, few_rows, stored
 
 BAND = 1.5  # largest over smallest size in a band
 SPARE = 0.25  # further blocks, as a share of D + 1: the poorest blocks are not joined on
 BLOCK_BITS = np.uint64(32)  # each block has 2^32 bits, nearly all unset
 TILE = 1024  # documents compared at a time
 TILE_SHINGLES = 4_000_000
-SKETCH_BITS = 2048  # of the whole sketch that rules out candidates before their sets are sent
+SKETCH_BITS = 2048  # at least, of the sketch that rules out candidates before their texts are sent
 STEPS = 3  # how far the sets of one tile may be from the one that names it
 
 
@@ -69,14 +69,14 @@ def set_id(shingles: np.ndarray) -> int:
 
 
 def sizes(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in few_rows(batches):
         sets = [shingle_set(text.as_py(), width) for text in batch.column("text")]
         yield pa.record_batch({"id": batch.column("id"), "size": pa.array(map(len, sets), pa.int64()),
                                "set": pa.array(map(set_id, sets), pa.int64())})
 
 
 def sketch_keys(batches: Iterator[pa.RecordBatch], width: int, same: int, of: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in few_rows(batches):
         sets = [s for s in (shingle_set(text.as_py(), width) for text in batch.column("text")) if len(s)]
         keys = [block_keys(s, same, of) for s in sets]
         if keys:
@@ -98,23 +98,29 @@ def possible(sketch: np.ndarray, size: int, sketches: np.ndarray, sizes: np.ndar
 
 
 def sketched(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in few_rows(batches):
         sets = [shingle_set(t.as_py(), width) for t in batch.column("text")]
         yield pa.record_batch({
             "id": batch.column("id"), "tile": batch.column("tile"), "size": pa.array(map(len, sets), pa.int64()),
-            "sketch": pa.array([parity(s, SKETCH_BITS).tobytes() for s in sets], pa.binary())})
+            "sketch": pa.array([parity(s, max(SKETCH_BITS, 2 << len(s).bit_length())).tobytes() for s in sets], pa.binary())})
 
 
 def keep_possible(table: pa.Table, same: int, of: int) -> pa.Table:
     """The documents of a pair of tiles that can have a partner in it."""
     tile, sizes = table["tile"].to_numpy(), table["size"].to_numpy()
-    sketches = np.stack([np.frombuffer(s.as_py(), np.uint64) for s in table["sketch"]])
+    sketches = [np.frombuffer(s.as_py(), np.uint64) for s in table["sketch"]]
+    words = np.array([len(s) for s in sketches])
     between = table["low"][0] != table["high"][0]
     kept = np.zeros(len(tile), bool)
-    for i in range(len(tile)):
-        near = possible(sketches[i], sizes[i], sketches, sizes, same, of)[0]
-        near[i] = False
-        kept[i] = (near & (tile != tile[i])).any() if between else near.any()
+    for length in np.unique(words):
+        # sketches of larger sets are longer; folded, they equal shorter ones of the same set
+        at = np.flatnonzero(words >= length)
+        folded = np.stack([np.bitwise_xor.reduce(sketches[i].reshape(-1, length)) for i in at])
+        for k in np.flatnonzero(words[at] == length):
+            near = possible(folded[k], sizes[at[k]], folded, sizes[at], same, of)[0]
+            near &= tile[at] != tile[at[k]] if between else at != at[k]
+            kept[at[near]] = True
+            kept[at[k]] |= near.any()
     return table.select(["low", "high", "tile", "id"]).filter(pa.array(kept))
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from .bpe import codec
-from .tables import stored
+from .tables import few_rows, stored
 
 QUEUES = 4096  # sources beyond so many share queues
 
@@ -66,7 +66,7 @@ def pack_documents(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", tex
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, end, reached = TaskContext.get().partitionId(), np.array([end_id], "<u4").tobytes(), {}
-        for batch in batches:
+        for batch in few_rows(batches):
             ids = [codec(vocabulary).encode(t.as_py()) + end for t in batch.column("text")]
             before = []
             for queue, one in zip(batch.column("queue").to_pylist(), ids):
@@ -92,7 +92,7 @@ def pack_documents(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", tex
     bases = stored(held.select("queue", "part", F.coalesce(F.sum("held").over(earlier), F.lit(0)).alias("base")), "bases")
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in few_rows(batches):
             if not batch.num_rows:
                 continue
             queue, tokens, at = (batch.column(c).to_numpy() for c in ("queue", "tokens", "at"))
