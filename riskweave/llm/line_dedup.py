@@ -98,6 +98,7 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     deleted = stored(found.groupBy("id").agg(F.collect_set("at").alias("lines_cut")), "line-cuts")
     kept = F.array_join(F.filter(lines, lambda x, i: ~F.array_contains("__cut", i)), "\n")
     deleted = deleted.select(F.col("id").alias("__id"), F.col("lines_cut").alias("__cut"))
-    return (docs.join(deleted, F.col(id_col) == F.col("__id"), "left")
+    # the list of cuts grows with the corpus, so it is never broadcast to the texts
+    return (docs.join(deleted.hint("merge"), F.col(id_col) == F.col("__id"), "left")
             .withColumn(text_col, F.when(F.col("__cut").isNull(), F.col(text_col)).otherwise(kept))
             .withColumn("lines_cut", F.coalesce(F.size("__cut"), F.lit(0))).drop("__id", "__cut"))
