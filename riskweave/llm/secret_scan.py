@@ -38,6 +38,16 @@ def known_secrets(text: str) -> list[tuple[int, int, int]]:
     return sorted(found, key=lambda s: (s[0], s[2]))
 
 
+def replace_spans(text: str, spans: list[tuple[int, int, int]], mark: str) -> str:
+    """The text with a mark in place of each span; spans that overlap share one."""
+    parts, at = [], 0
+    for start, end, _ in spans:
+        if start >= at:
+            parts += [text[at:start], mark]
+        at = max(at, end)
+    return "".join([*parts, text[at:]])
+
+
 def turns(words: str) -> np.ndarray:
     """Each pair of neighbouring characters within the words as one number."""
     raw = np.frombuffer(words.encode(), np.uint8)
@@ -62,9 +72,7 @@ def train(docs: DataFrame, id_col: str, text_col: str) -> np.ndarray:
                     value = ASSIGN.match(text, start, end)[1] if kind == 0 else text[start:end]
                     if not value.isalpha():
                         np.add.at(seen[0], turns(value.replace(".", " ")), 1)
-                for start, end, _ in reversed(known):
-                    text = text[:start] + " " + text[end:]
-                np.add.at(seen[1], turns(" ".join(WORD.findall(text))), 1)
+                np.add.at(seen[1], turns(" ".join(WORD.findall(replace_spans(text, known, " ")))), 1)
         label, pair = np.nonzero(seen)
         yield pa.record_batch({"label": pa.array(label), "pair": pa.array(pair), "count": pa.array(seen[label, pair])})
 
@@ -81,10 +89,13 @@ def train(docs: DataFrame, id_col: str, text_col: str) -> np.ndarray:
 
 def scan(text: str, ratios: np.ndarray, limit: float = RATIO) -> list[tuple[int, int, int]]:
     """All secrets of a text: pattern matches, and random strings that overlap none of them."""
-    found = known_secrets(text)
-    taken = list(found)
+    known = known_secrets(text)
+    found, at, reached = list(known), 0, 0
     for m in LONG.finditer(text):
-        if ratios[turns(m[0])].mean() >= limit and not any(s < m.end() and m.start() < e for s, e, _ in taken):
+        while at < len(known) and known[at][0] < m.end():
+            reached = max(reached, known[at][1])
+            at += 1
+        if reached <= m.start() and ratios[turns(m[0])].mean() >= limit:
             found.append((m.start(), m.end(), 3))
     return sorted(found, key=lambda s: (s[0], s[2]))
 
@@ -107,16 +118,7 @@ def redact_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     @F.pandas_udf("string")
     def redacted(texts):
-        def clean(text):
-            if text is None:
-                return None
-            parts, at = [], 0
-            for start, end, _ in scan(text, ratios):
-                if start >= at:
-                    parts += [text[at:start], mark]
-                at = max(at, end)
-            return "".join([*parts, text[at:]])
-        return texts.map(clean)
+        return texts.map(lambda t: None if t is None else replace_spans(t, scan(t, ratios), mark))
 
     return docs.withColumn(text_col, redacted(text_col))
 
