@@ -167,3 +167,35 @@ def customer_profile(tx: DataFrame, key: str = "CustomerId", ts: str = "t", amou
                    "amount_median"]
     return agg.select(key, *amount_cols, "date_min", "date_max", "date_count", *date_derived,
                       *[f"most_common_{c}" for c in category_cols])
+
+
+def behaviour_features(tx: DataFrame, key: str = "CustomerId", ts: str = "t", category: str = "ProductCategory",
+                       provider: str = "ProviderId") -> DataFrame:
+    """Tenure, regularity of payments and favourite category-provider pair of each customer.
+
+    `tx` must hold each payment once. Gaps are taken within a day first and then between days,
+    so the history of a very active customer is never sorted in one task. Sums are whole
+    seconds, so results do not depend on row order."""
+    named = F.lower(F.regexp_replace(F.col(category), r"^\s+|\s+\z", ""))
+    rows = tx.select(F.col(key).alias("_key"), F.unix_seconds(ts).alias("s"), F.to_date(ts).alias("day"),
+                     named.alias("category"), F.col(provider).alias("provider"))
+    within = rows.withColumn("gap", F.col("s") - F.lag("s").over(Window.partitionBy("_key", "day").orderBy("s")))
+    days = within.groupBy("_key", "day").agg(
+        F.min("s").alias("first"), F.max("s").alias("last"), F.count("s").alias("dated"),
+        F.max("gap").alias("longest"), F.sum(F.col("gap") * F.col("gap")).alias("squares"))
+    before = F.col("first") - F.lag("last").over(Window.partitionBy("_key").orderBy("day"))
+    days = days.withColumns({"longest": F.greatest("longest", before),
+                             "squares": F.coalesce("squares", F.lit(0)) + F.coalesce(before * before, F.lit(0))})
+    pairs = (rows.where("category is not null and provider is not null").groupBy("_key", "category", "provider")
+             .agg(F.count(F.lit(1)).alias("n")).select("_key", F.struct((-F.col("n")).alias("n"), "category", "provider").alias("pair")))
+    gaps, span = F.col("dated") - 1, F.col("last") - F.col("first")
+    exact = "decimal(38,0)"
+    spread = (gaps.cast(exact) * F.col("squares").cast(exact) - span.cast(exact) * span.cast(exact)).cast("double")
+    return (days.unionByName(pairs, allowMissingColumns=True).groupBy("_key").agg(
+        F.min("first").alias("first"), F.max("last").alias("last"), F.sum("dated").alias("dated"), F.count("first").alias("active_days"),
+        F.max("longest").alias("longest"), F.sum("squares").alias("squares"), F.count("pair").alias("pairs"), F.min("pair").alias("top"))
+        .select(F.col("_key").alias(key), F.floor(span / 86_400).cast("bigint").alias("tenure_days"), "active_days",
+                F.when(gaps > 0, span / gaps / 86_400).alias("mean_gap_days"),
+                F.when(gaps > 1, F.sqrt(spread / gaps / (gaps - 1)) / 86_400).alias("std_gap_days"),
+                (F.col("longest") / 86_400).alias("max_gap_days"), "pairs",
+                F.col("top.category").alias("top_category"), F.col("top.provider").alias("top_provider")))

@@ -10,6 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.stats import running_totals
+from ..session import materialize
+
 NUMBER_FIELDS = ["amount_count", "amount_sum", "amount_mean", "amount_std", "amount_min", "amount_max", "amount_median"]
 CODE_FIELDS = ["most_common_CurrencyCode", "most_common_ProviderId", "most_common_ProductId",
                "most_common_ProductCategory", "most_common_ChannelId"]
@@ -73,3 +76,35 @@ def validate_requests(df: DataFrame, payload: str = "payload", keep=("request_id
     return staged.select(*keep, (F.size("errors") == 0).alias("valid"), "errors",
                          *[F.col(n).cast("double").alias(n) for n in NUMBER_FIELDS],
                          *[F.col(n).cast("bigint").alias(n) for n in CODE_FIELDS])
+
+
+def field_drift(validated: DataFrame, since: str, received: str = "received_at") -> DataFrame:
+    """How far each field of validated requests has moved, per month from `since` (UTC) on.
+
+    Returns month, field, requests, errors (missing or mistyped) and ks_distance, the
+    Kolmogorov-Smirnov distance of the month's values to those received before `since`; null if
+    either has none. Bodies that are no JSON object are left out. Values are counted first, so
+    the two distributions are compared on distinct values only."""
+    month = F.when(F.col(received) >= F.lit(since).cast("timestamp"), F.trunc(received, "month"))
+    fields = F.explode(F.array(*[F.struct(F.lit(n).alias("field"), F.col(n).cast("double").alias("value")) for n in REQUEST_FIELDS]))
+    values = materialize(validated.where(~F.array_contains("errors", "payload:invalid") & F.col(received).isNotNull())
+                         .select(month.alias("month"), fields.alias("f")).groupBy("month", "f.field", "f.value")
+                         .agg(F.count(F.lit(1)).alias("n")))
+    typed = F.coalesce(F.sum(F.when(F.col("value").isNotNull(), F.col("n"))), F.lit(0))
+    totals = values.groupBy("month", "field").agg(F.sum("n").alias("requests"), typed.alias("typed"))
+    known = values.where("value is not null")
+    old = known.groupBy("field", "value").agg(F.coalesce(F.sum(F.when(F.col("month").isNull(), F.col("n"))), F.lit(0)).alias("old"))
+    old = running_totals(old, "value", ["old"], partition_cols=["field"])
+    new = running_totals(known.where("month is not null"), "value", ["n"], partition_cols=["field", "month"])
+    sizes = totals.where("month is not null").join(
+        totals.where("month is null").select("field", F.col("typed").alias("before")), "field", "left")
+
+    def apart(new_count, old_count):
+        return F.abs(new_count / F.col("typed") - F.try_divide(old_count, F.col("before")))
+
+    # the largest distance lies at one of the month's values or just below it
+    distance = F.greatest(apart(F.col("cum_n"), F.col("cum_old")), apart(F.col("cum_n") - F.col("n"), F.col("cum_old") - F.col("old")))
+    largest = (new.join(old, ["field", "value"]).join(sizes, ["field", "month"])
+               .groupBy("field", "month").agg(F.max(distance).alias("ks_distance")))
+    return sizes.join(largest, ["field", "month"], "left").select(
+        "month", "field", "requests", (F.col("requests") - F.col("typed")).alias("errors"), "ks_distance")

@@ -207,3 +207,23 @@ SELECT CAST(e - INTERVAL 1 DAY AS DATE) AS month_end, CustomerId,
   CAST(floor((epoch_us(CAST(e AS TIMESTAMP)) - epoch_us(max(t))) / 86400000000) AS BIGINT) AS recency, count(*) AS frequency,
   coalesce(CAST(sum(CAST(amt AS DECIMAL(38, 6))) FILTER (WHERE amt > 0) AS DOUBLE), 0.0) AS monetary
 FROM e JOIN d ON t < e GROUP BY e, CustomerId"""
+
+
+def customer_behaviour_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tenure, payment gaps and favourite category and provider of each customer; repeated deliveries count once."""
+    use_utc(spark)
+    once = payments(spark, base_dir).select("TransactionId", "CustomerId", "t", "ProductCategory", "ProviderId").distinct()
+    return ops.behaviour_features(once)
+
+
+CUSTOMER_BEHAVIOUR_FEATURES_SQL = f"WITH {TYPED_PAYMENTS}" + r""",
+o AS (SELECT DISTINCT TransactionId, CustomerId, t, lower(regexp_replace(ProductCategory, '^\s+|\s+$', '', 'g')) AS category, ProviderId FROM p),
+g AS (SELECT CustomerId, t, (epoch(t) - epoch(lag(t) OVER (PARTITION BY CustomerId ORDER BY t))) / 86400.0 AS gap FROM o WHERE t IS NOT NULL),
+d AS (SELECT CustomerId, CAST(floor((epoch(max(t)) - epoch(min(t))) / 86400) AS BIGINT) AS tenure_days, count(DISTINCT CAST(t AS DATE)) AS active_days,
+        avg(gap) AS mean_gap_days, stddev_samp(gap) AS std_gap_days, max(gap) AS max_gap_days FROM g GROUP BY CustomerId),
+c AS (SELECT CustomerId, category, ProviderId, count(*) AS n FROM o WHERE category IS NOT NULL AND ProviderId IS NOT NULL GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY CustomerId ORDER BY n DESC, category, ProviderId) AS place,
+        count(*) OVER (PARTITION BY CustomerId) AS pairs FROM c)
+SELECT k.CustomerId, tenure_days, coalesce(active_days, 0) AS active_days, mean_gap_days, std_gap_days, max_gap_days,
+  coalesce(pairs, 0) AS pairs, category AS top_category, ProviderId AS top_provider
+FROM (SELECT DISTINCT CustomerId FROM p) k LEFT JOIN d USING (CustomerId) LEFT JOIN (SELECT * FROM r WHERE place = 1) r USING (CustomerId)"""

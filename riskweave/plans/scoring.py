@@ -28,6 +28,12 @@ def validate_requests(spark: SparkSession, base_dir: str) -> DataFrame:
     return req.validate_requests(read_requests(spark, base_dir))
 
 
+def request_field_drift(spark: SparkSession, base_dir: str, since: str = "2024-09-01 00:00:00") -> DataFrame:
+    """Monthly drift of the request fields against the requests received before a time."""
+    use_utc(spark)
+    return req.field_drift(req.validate_requests(read_requests(spark, base_dir).distinct()), since)
+
+
 def request_model_path(spark: SparkSession, base_dir: str) -> str:
     return output_dir(spark, "models", dataset_tag(spark, base_dir), "request_model")
 

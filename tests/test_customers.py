@@ -13,6 +13,7 @@ CASES = [
     (jobs.transaction_counts, jobs.TRANSACTION_COUNTS_SQL),
     (jobs.top_customers, jobs.TOP_CUSTOMERS_SQL),
     (jobs.customer_rfm_monthly, jobs.CUSTOMER_RFM_MONTHLY_SQL),
+    (jobs.customer_behaviour_features, jobs.CUSTOMER_BEHAVIOUR_FEATURES_SQL),
     (jobs.build_customer_features, jobs.BUILD_CUSTOMER_FEATURES_SQL),
 ]
 
@@ -22,7 +23,7 @@ def test_matches_reference_sql(spark, sf_mid, job, sql):
     assert_same(job(spark, sf_mid), sf_mid, sql)
 
 
-@pytest.mark.parametrize("job,sql", CASES[:4], ids=[c[0].__name__ for c in CASES[:4]])
+@pytest.mark.parametrize("job,sql", CASES[:4] + CASES[-2:-1], ids=[c[0].__name__ for c in CASES[:4] + CASES[-2:-1]])
 def test_matches_reference_sql_on_odd_rows(spark, data_root, job, sql):
     base = data_root + "/odd"
     assert_same(job(spark, base), base, sql)
