@@ -71,7 +71,7 @@ def score_requests_batch(spark: SparkSession, base_dir: str, model_path: str | N
     model, and write the results and the rejects with their errors."""
     path = model_path or ensure_request_model(spark, base_dir)
     model = load_model(path)
-    checked = validate_requests(spark, base_dir)
+    checked = materialize(validate_requests(spark, base_dir))  # each body is parsed only once
     valid = checked.where("valid").dropDuplicates(["request_id"])
     out = run_dir(spark, "score_requests_batch")
     write_table(checked.where(~F.col("valid")).select("request_id", "received_at", "errors"), out + "/rejects")

@@ -95,11 +95,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return files.exists(found) and files.getFileStatus(found).isDirectory()
 
 
-def table_tag(spark: SparkSession, path: str) -> str:
-    """Short tag of a stored table's place and state: it changes when the table is written anew."""
+def table_tag(spark: SparkSession, path: str, state_too: bool = True) -> str:
+    """Short tag of a stored table's place and state: it changes when the table is written anew,
+    unless only the place is asked for."""
     files, found = _hadoop_path(spark, path)
     state = ""
-    if files.exists(found):
+    if state_too and files.exists(found):
         state = "|".join(f"{f.getPath().getName()}:{f.getLen()}:{f.getModificationTime()}" for f in files.listStatus(found))
     return hashlib.sha1(f"{files.makeQualified(found)}|{state}".encode()).hexdigest()[:12]
 

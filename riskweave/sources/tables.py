@@ -43,6 +43,13 @@ RISK_REQUESTS_SCHEMA = T.StructType([
     T.StructField("payload", T.StringType()),
 ])
 
+REQUEST_OUTCOMES_SCHEMA = T.StructType([
+    T.StructField("report_id", T.LongType()),
+    T.StructField("request_id", T.LongType()),
+    T.StructField("reported_at", T.TimestampType()),
+    T.StructField("defaulted", T.LongType()),
+])
+
 VARIABLE_DEFINITIONS_SCHEMA = T.StructType([
     T.StructField("column_name", T.StringType()),
     T.StructField("definition", T.StringType()),
@@ -52,6 +59,7 @@ SCHEMAS = {
     "payments": PAYMENTS_SCHEMA,
     "merchant_payments": MERCHANT_PAYMENTS_SCHEMA,
     "risk_requests": RISK_REQUESTS_SCHEMA,
+    "request_outcomes": REQUEST_OUTCOMES_SCHEMA,
     "variable_definitions": VARIABLE_DEFINITIONS_SCHEMA,
 }
 
