@@ -63,18 +63,10 @@ def rfm(tx: DataFrame, key: str = "CustomerId", ts: str = "t", amount: str = "am
     return out
 
 
-def refresh_recency(customers: DataFrame, tx: DataFrame, key: str = "CustomerId", ts: str = "t",
-                    recency: str = "recency", offset_days: int = 30, default: int = 180) -> DataFrame:
-    """Recency against (latest time over `tx` + offset_days); customers without a time in
-    `tx` get `default`. The incoming recency is kept as previous_recency."""
-    snapshot = latest_time(tx, ts) + F.make_interval(days=F.lit(offset_days))
-    last = tx.where(F.col(ts).isNotNull()).groupBy(key).agg(F.max(ts).alias("_last"))
-    return (
-        customers.select(key, F.col(recency).alias("previous_recency"))
-        .join(last, key, "left")
-        .select(key, "previous_recency",
-                F.coalesce(whole_days("_last", snapshot), F.lit(default).cast("bigint")).alias("recency"))
-    )
+def refreshed_recency(recency: str = "recency", offset_days: int = 30, default: int = 180):
+    """Recency against a snapshot so many days later than the one it was taken at; customers without
+    one get `default`. Whole days shift exactly, so the payments need not be read again."""
+    return F.coalesce(F.col(recency) + offset_days, F.lit(default)).cast("bigint")
 
 
 def amount_stat_columns(amount: str, rounded: bool = True, std_default=None) -> list:

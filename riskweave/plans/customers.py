@@ -46,7 +46,8 @@ def customer_features_of(spark: SparkSession, base_dir: str) -> DataFrame:
 def refresh_recency(spark: SparkSession, base_dir: str) -> DataFrame:
     """Customer recency recomputed against (latest time + 30 days); 180 without a time."""
     tx = payments(spark, base_dir)
-    return ops.refresh_recency(ops.customer_features(tx), tx, offset_days=30, default=180)
+    return ops.customer_features(tx).select("CustomerId", F.col("recency").alias("previous_recency"),
+                                            ops.refreshed_recency("recency", offset_days=30, default=180).alias("recency"))
 
 
 REFRESH_RECENCY_SQL = "WITH " + CUSTOMER_FEATURES + f"""

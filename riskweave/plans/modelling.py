@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from ..operators import metrics as met
 from ..operators import training as trn
 from ..operators.transforms import MedianImputer, Standardizer, assemble
-from ..session import output_dir, path_exists, run_dir, table_tag
+from ..session import materialize, output_dir, path_exists, run_dir, table_tag
 from ..sources.files import load_model, save_model, write_report, write_table
 from ..sources.tables import table_path
 from .cleaning import build_customer_profile, labelled_customers
@@ -239,7 +239,28 @@ def train_proxy_models(spark: SparkSession, base_dir: str) -> DataFrame:
     restate what the label was made from are no features."""
     labels = proxy_target_capped(spark, base_dir).select(KEY, LABEL)
     data = build_customer_profile(spark, base_dir).join(labels, KEY)
-    return train_and_choose(data, PROXY_FEATURES, run_dir(spark, "proxy_models"), PROXY_GRIDS)
+    out = run_dir(spark, "proxy_models")
+    result = train_and_choose(data, PROXY_FEATURES, out, PROXY_GRIDS)
+    save_model(load_model(f"{out}/models/chosen"), proxy_model_path(spark, base_dir))
+    return result
+
+
+def proxy_model_path(spark: SparkSession, base_dir: str) -> str:
+    """Where the chosen model for the payments at this place lies, whatever payments have come since."""
+    return output_dir(spark, "models", table_tag(spark, table_path(base_dir, "payments"), state_too=False), "proxy_chosen")
+
+
+def score_customers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Default risk of every customer in the payments as they are now, by the saved model that
+    train_proxy_models chose; it is trained only if there is none. The scores table is replaced."""
+    path = proxy_model_path(spark, base_dir)
+    if not path_exists(spark, path + "/metadata"):
+        train_proxy_models(spark, base_dir)
+    scored = trn.score(load_model(path), build_customer_profile(spark, base_dir), KEY)
+    # the result stays readable when a later call replaces the table
+    scores = materialize(scored.select(KEY, F.col("probability").alias("risk_probability"), F.col("prediction").alias("risk_label")))
+    write_table(scores, output_dir(spark, "customer_scores", table_tag(spark, table_path(base_dir, "payments"), state_too=False)))
+    return scores
 
 
 def _quick_models(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -11,7 +11,9 @@ Recipes:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators import clustering as clu
@@ -22,7 +24,7 @@ from ..operators import transforms as tf
 from ..session import materialize, run_dir, use_utc
 from ..sources.files import write_report, write_table
 from ..sources.tables import read_merchant_payments
-from .customers import payments
+from .customers import customer_rfm_monthly, payments
 
 SCALED = ["recency_scaled", "frequency_scaled", "monetary_scaled"]
 
@@ -53,9 +55,7 @@ def scaled_features(rfm: DataFrame, recipe: str, key: str = "CustomerId") -> Dat
 
 def refreshed_rfm(tx: DataFrame) -> DataFrame:
     """Customer features with recency refreshed against (latest time + 30 days), 180 default."""
-    features = cust.customer_features(tx)
-    fresh = cust.refresh_recency(features, tx, offset_days=30, default=180)
-    return features.drop("recency").join(fresh.select("CustomerId", "recency"), "CustomerId")
+    return cust.customer_features(tx).withColumn("recency", cust.refreshed_recency("recency", offset_days=30, default=180))
 
 
 def cluster_features(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -104,29 +104,69 @@ def _segment(rfm: DataFrame, recipe: str, restarts: int) -> DataFrame:
 OUTPUT = ["CustomerId", "recency", "frequency", "monetary", "cluster", "is_high_risk"]
 
 
+LEAST_CUSTOMERS = 10  # fewer are not clustered
+
+
+def _capped_labels(rfm: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Labels of the capped recipe for one row per customer, and the cluster scores behind them."""
+    write_table(_segment(rfm, "capped", restarts=10), out_dir + "/segmented")
+    segmented = rfm.sparkSession.read.parquet(out_dir + "/segmented")
+    scores = seg.cluster_risk_ratio(segmented)
+    rebalanced, _ = seg.rebalance_label(seg.label_from_cluster(segmented, scores))
+    write_table(rebalanced.select(*OUTPUT), out_dir + "/target_variable")
+    return rfm.sparkSession.read.parquet(out_dir + "/target_variable"), scores
+
+
 def proxy_target_capped(spark: SparkSession, base_dir: str) -> DataFrame:
     """Capped recipe end to end; writes target_variable, the JSON labelling report and the
     per-cluster summary."""
     tx = payments(spark, base_dir)
     rfm = materialize(refreshed_rfm(tx).select("CustomerId", "recency", "frequency", "monetary"))
     n = rfm.count()
-    if n < 10:
-        raise ValueError(f"need at least 10 customers to derive a proxy label, got {n}")
-    segmented = _segment(rfm, "capped", restarts=10)
+    if n < LEAST_CUSTOMERS:
+        raise ValueError(f"need at least {LEAST_CUSTOMERS} customers to derive a proxy label, got {n}")
     out_dir = run_dir(spark, "proxy_target_capped")
-    write_table(segmented, out_dir + "/segmented")
-    segmented = spark.read.parquet(out_dir + "/segmented")
-    scores = seg.cluster_risk_ratio(segmented)
-    labelled = seg.label_from_cluster(segmented, scores)
-    rebalanced, _ = seg.rebalance_label(labelled)
-    result = rebalanced.select(*OUTPUT)
-    write_table(result, out_dir + "/target_variable")
-    result = spark.read.parquet(out_dir + "/target_variable")
+    result, scores = _capped_labels(rfm, out_dir)
     write_report(seg.target_summary(result, scores), out_dir + "/report")
     write_table(seg.cluster_summary(result), out_dir + "/cluster_summary")
     return result
 
 
+def label_changes(labels: DataFrame) -> DataFrame:
+    """Customers that keep or change their label from one month end to the next.
+
+    `labels` has month_end, CustomerId and is_high_risk. In the first month nothing is compared."""
+    before = F.lag("is_high_risk").over(Window.partitionBy("CustomerId").orderBy("month_end"))
+    pair = labels.select("month_end", "is_high_risk", before.alias("before"))
+    now, then = F.col("is_high_risk") == 1, F.col("before") == 1
+    counts = pair.groupBy("month_end").agg(
+        F.count(F.lit(1)).alias("customers"), F.count_if(now).alias("high_risk"), F.count("before").alias("compared"),
+        F.count_if(now & then).alias("stayed_high"), F.count_if(now & ~then).alias("turned_high"),
+        F.count_if(~now & then).alias("turned_low"))
+    return counts.withColumn("agreement", 1 - F.try_divide(F.col("turned_high") + F.col("turned_low"), F.col("compared")))
+
+
+def proxy_label_stability(spark: SparkSession, base_dir: str, parallelism: int = 4) -> DataFrame:
+    """Relabel all customers at every month end by the capped recipe and count who changes side; the
+    labels are written, one folder a month end. Month ends with too few customers are left out."""
+    monthly = materialize(customer_rfm_monthly(spark, base_dir).withColumn(
+        "recency", cust.refreshed_recency("recency", offset_days=30, default=180)))
+    ends = [r.month_end for r in monthly.groupBy("month_end").count().where(F.col("count") >= LEAST_CUSTOMERS)
+            .orderBy("month_end").collect()]
+    out_dir = run_dir(spark, "proxy_label_stability")
+
+    def label(end):
+        result, _ = _capped_labels(monthly.where(F.col("month_end") == end).drop("month_end"), f"{out_dir}/steps/{end}")
+        write_table(result, f"{out_dir}/labels/month_end={end}")
+
+    # month ends do not depend on each other; a few at a time keep the cluster busy
+    with ThreadPoolExecutor(parallelism) as pool:
+        list(pool.map(label, ends))
+    if not ends:
+        return label_changes(spark.createDataFrame([], "month_end date, CustomerId string, is_high_risk int"))
+    return label_changes(spark.read.parquet(f"{out_dir}/labels"))
+
+
 def _log_recipe_labels(spark: SparkSession, rfm: DataFrame, out_dir: str) -> DataFrame:
     segmented = _segment(rfm, "log", restarts=20)
     write_table(segmented, out_dir + "/segmented")
