@@ -2,20 +2,24 @@
 
 Documents are paired through the lines they share: each holder of a line is paired with the
 line's first holder, so pairs grow with the text and not with the square of a line's holders. Lines too
-short to tell documents apart pair nothing. The two texts are aligned by patience diff, and
-aligned blocks are deleted from the later document. A line's first holder always keeps it.
+short to tell documents apart pair nothing. The two texts are aligned by patience diff, with a longest
+common subsequence between its anchors, and aligned blocks are deleted from the later document, as
+are shared lines that repeat or moved. A line's first holder always keeps it.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left
+from collections.abc import Iterator
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .tables import stored
 
 LEAST_CHARS = 20  # of a line that pairs documents, and of a block that is deleted
+TABLE_BITS = 1 << 28  # of the comparison of two texts that is held at a time
 
 
 def patience(a: list[int], b: list[int]) -> list[tuple[int, int]]:
@@ -57,12 +61,73 @@ def patience(a: list[int], b: list[int]) -> list[tuple[int, int]]:
     return pairs
 
 
-def shared_blocks(later: list[int], sizes: list[int], earlier: list[int], least: int) -> list[int]:
-    """Positions in the later text of aligned blocks that hold at least so many characters."""
-    cut: list[int] = []
+def common_rows(a: list[int], b: list[int]) -> Iterator[int]:
+    """For each beginning of a, a number whose bit j is 0 where line j of b makes the longest common
+    subsequence with b longer."""
+    places: dict[int, int] = {}
+    for j, x in enumerate(b):
+        places[x] = places.get(x, 0) | 1 << j
+    full = row = (1 << len(b)) - 1
+    for x in a:
+        met = row & places.get(x, 0)
+        row = (row + met | row - met) & full
+        yield row
+
+
+def common_lengths(a: list[int], b: list[int]) -> np.ndarray:
+    """Length of the longest common subsequence of a with each beginning of b."""
+    *_, row = common_rows(a, b)
+    bits = np.unpackbits(np.frombuffer(row.to_bytes(len(b) // 8 + 1, "little"), np.uint8), bitorder="little")[:len(b)]
+    return np.concatenate(([0], np.cumsum(1 - bits.astype(np.int64))))
+
+
+def longest_common(a: list[int], b: list[int]) -> list[tuple[int, int]]:
+    """Aligned positions of a longest common subsequence."""
+    both = set(a) & set(b)
+    at_a, at_b = ([i for i, x in enumerate(s) if x in both] for s in (a, b))
+    pairs, todo = [], [(0, len(at_a), 0, len(at_b))] if both else []
+    while todo:
+        low, high, left, right = todo.pop()
+        if low == high or left == right:
+            continue
+        one, two = [a[i] for i in at_a[low:high]], [b[j] for j in at_b[left:right]]
+        if len(one) > 1 and len(one) * len(two) > TABLE_BITS:
+            half = len(one) // 2
+            split = int(np.argmax(common_lengths(one[:half], two) + common_lengths(one[half:][::-1], two[::-1])[::-1]))
+            todo += [(low, low + half, left, left + split), (low + half, high, left + split, right)]
+            continue
+        rows = list(common_rows(one, two))
+        i, j = len(one) - 1, len(two) - 1
+        while i >= 0 and j >= 0:
+            if rows[i] >> j & 1:
+                j -= 1
+            elif i and not rows[i - 1] >> j & 1:
+                i -= 1
+            else:
+                pairs.append((at_a[low + i], at_b[left + j]))
+                i, j = i - 1, j - 1
+    return sorted(pairs)
+
+
+def align(a: list[int], b: list[int]) -> list[tuple[int, int]]:
+    """Aligned positions of equal lines: those of patience diff, and a longest common subsequence of each gap."""
+    pairs, i, j = [], 0, 0
+    for x, y in [*patience(a, b), (len(a), len(b))]:
+        if i < x and j < y:
+            pairs += [(i + k, j + m) for k, m in longest_common(a[i:x], b[j:y])]
+        pairs.append((x, y))
+        i, j = x + 1, y + 1
+    return pairs[:-1]
+
+
+def shared_lines(later: list[int], sizes: list[int], earlier: list[int], least: int) -> list[int]:
+    """Positions in the later text of lines to delete: aligned blocks that hold at least so many characters,
+    and every line of that length that the earlier text has anywhere."""
+    held = set(earlier)
+    cut = [i for i, x in enumerate(later) if sizes[i] >= least and x in held]
     block: list[int] = []
     last = None
-    for i, j in [*patience(later, earlier), (-9, -9)]:
+    for i, j in [*align(later, earlier), (-9, -9)]:
         if last and (i, j) != (last[0] + 1, last[1] + 1):
             if sum(sizes[k] for k in block) >= least:
                 cut += block
@@ -73,8 +138,9 @@ def shared_blocks(later: list[int], sizes: list[int], earlier: list[int], least:
 
 
 def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least: int = LEAST_CHARS) -> DataFrame:
-    """Delete from every document the blocks of lines that it shares with an earlier one.
+    """Delete from every document the lines that it shares with an earlier one.
 
+    Lines of fewer than ``least`` characters go only as part of a shared block that has so many.
     "Earlier" means a smaller id. Returns all rows and columns with the text shortened, and
     ``lines_cut``, the number of lines deleted. Lines are compared without blanks at their ends. Null and
     empty texts, and rows without an id, stay as they are. Of rows that repeat an id, all get the same cuts.
@@ -91,7 +157,7 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     @F.pandas_udf("array<int>")
     def cuts(later, sizes, earlier):
         return later.to_frame("a").assign(s=sizes, b=earlier).apply(
-            lambda r: shared_blocks(r.a.tolist(), r.s.tolist(), r.b.tolist(), least), axis=1, result_type="reduce").astype(object)
+            lambda r: shared_lines(r.a.tolist(), r.s.tolist(), r.b.tolist(), least), axis=1, result_type="reduce").astype(object)
 
     found = (pairs.join(lined, "id").join(lined.select(F.col("id").alias("first"), F.col("lines").alias("earlier")), "first")
              .select("id", F.explode(cuts("lines", "sizes", "earlier")).alias("at")))
