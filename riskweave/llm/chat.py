@@ -30,7 +30,8 @@ def rotate_perspectives(turns: DataFrame, id_col: str = "conv_id", turn_col: str
 
     The others are users with their names; system messages stay what they are and nobody's view.
     Returns the id, ``part`` (of a long dialogue), ``speaker``, ``text``, ``spans`` (code points of the text to
-    learn from, end exclusive) and ``turns``. A part has views of those who speak in it. Exact
+    learn from, end exclusive) and ``turns`` (of the part). Every participant of the dialogue has a view of every
+    part, and each part opens with the different system messages of those before it. Exact
     repeats of a turn count once; different turns of one number are ordered by role and text. A turn
     without dialogue or number stands alone, as its place is unknown. Null texts are empty, and a turn
     without a role has an unknown user, who gets no view.
@@ -43,10 +44,20 @@ def rotate_perspectives(turns: DataFrame, id_col: str = "conv_id", turn_col: str
 
     rows = turns.select(F.col(id_col).alias("id"), F.col(turn_col).cast("long").alias("turn"), F.col(role_col).alias("role"),
                         F.col(text_col).alias("text")).distinct()
-    alone = F.when(F.col("id").isNull() | F.col("turn").isNull(), F.xxhash64("turn", "role", "text"))
-    parts = (rows.groupBy("id", F.floor(F.col("turn") / TURNS).alias("part"), alone.alias("alone"))
-             .agg(F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns")))
-    speakers = F.array_sort(F.array_distinct(F.filter("turns.role", lambda r: r.isNotNull() & (r != "system"))))
-    return (parts.withColumn("speaker", F.explode(speakers)).withColumn("view", view("turns", "speaker"))
+    placed = F.col("id").isNotNull() & F.col("turn").isNotNull()
+    part, system = F.floor(F.col("turn") / TURNS).alias("part"), F.col("role") == "system"
+    speaks = F.when(~system, F.col("role"))
+    # each participant and each different system message once, before they are gathered by dialogue
+    known = (rows.where(placed & F.col("role").isNotNull()).groupBy("id", "role", F.when(system, F.col("text")).alias("text"))
+             .agg(F.min("turn").alias("turn")).groupBy("id").agg(
+        F.array_sort(F.collect_set(speaks)).alias("speakers"),
+        F.sort_array(F.collect_list(F.when(system, F.struct("turn", "role", "text")))).alias("system")))
+    said = F.sort_array(F.collect_list(F.struct("turn", "role", "text")))
+    parts = (rows.where(placed).groupBy("id", part).agg(said.alias("said")).join(known, "id").select(
+        "id", "part", "speakers", F.size("said").alias("count"),
+        F.concat(F.filter("system", lambda x: x.turn < F.col("part") * TURNS), "said").alias("turns")))
+    alone = rows.where(~placed & speaks.isNotNull()).select(
+        "id", part, F.array("role").alias("speakers"), F.lit(1).alias("count"), F.array(F.struct("turn", "role", "text")).alias("turns"))
+    return (parts.unionByName(alone).withColumn("speaker", F.explode("speakers")).withColumn("view", view("turns", "speaker"))
             .select(F.col("id").alias(id_col), F.coalesce("part", F.lit(0)).alias("part"), "speaker", "view.text", "view.spans",
-                    F.size("turns").alias("turns")))
+                    F.col("count").alias("turns")))
