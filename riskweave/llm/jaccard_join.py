@@ -3,7 +3,8 @@
 Every shingle flips one bit of a document's sketch, so two sketches differ in no more bits
 than the symmetric difference of the two sets has members. Documents that reach the
 threshold within a size band differ by at most D shingles. A sketch of more than D blocks
-therefore has equal blocks in both, which a plain equality join finds. Candidates are then
+therefore has equal blocks in both, which a plain equality join finds. Sets too small to fill
+more than D blocks are joined on their smallest shingles, too. Candidates are then
 compared exactly, so the join loses no link and adds none.
 """
 
@@ -48,6 +49,8 @@ def block_keys(shingles: np.ndarray, same: int, of: int) -> np.ndarray:
     Of two similar sets, at most D of the blocks differ. With K blocks, K - D are equal, so
     the D + 1 first blocks of both in any common order share one. The order puts blocks with
     most shingles first: empty and poor blocks, which would match everywhere, are never used.
+    If neither set fills more than D blocks, all of these can differ. The smallest shingle that both
+    have is then among the D + 1 smallest of each, so such sets have keys for those as well.
     """
     keys = []
     for band, joined in bands(len(shingles), same, of):
@@ -60,6 +63,8 @@ def block_keys(shingles: np.ndarray, same: int, of: int) -> np.ndarray:
         count = np.diff(np.append(start, len(shingles)))
         key = mix(word + mix(block[start] * np.uint64(4096) + np.uint64(band)) + count.astype(np.uint64))
         keys.append(key[np.lexsort((key, -count))[:joined]])
+        if len(start) < joined:
+            keys.append(mix(mix(shingles[:joined]) + np.uint64(band)))
     return np.concatenate(keys)
 
 

@@ -8,7 +8,7 @@ from llm.conftest import prose
 
 from riskweave.llm import fingerprints as fp
 from riskweave.llm.embedding_dedup import near_vectors
-from riskweave.llm.jaccard_join import similar_documents
+from riskweave.llm.jaccard_join import block_keys, similar_documents
 from riskweave.llm.shingles import PIECE, hash_piece, shingle_set, word_hashes
 from riskweave.llm.tables import connected_components
 
@@ -47,6 +47,20 @@ def test_near_copies_match_brute_force(spark):
         assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == {i: (len(sets[i]), want[i]) for i in texts}
 
 
+def test_short_similar_texts_share_a_key():
+    for width, same in ((5, 80), (3, 90), (1, 60)):
+        similar = 0
+        for seed in range(1500):
+            words = [f"w{seed}x{i}" for i in range(8 + seed % 13)]
+            for other in (words + ["more"], words[1:], ["new", *words[1:]], words[:-1] + ["new"]):
+                a, b = (shingle_set(" ".join(w), width) for w in (words, other))
+                shared = len(np.intersect1d(a, b))
+                if 100 * shared >= same * (len(a) + len(b) - shared):
+                    similar += 1
+                    assert len(np.intersect1d(block_keys(a, same, 100), block_keys(b, same, 100)))
+        assert similar > 500
+
+
 def test_near_copies_of_odd_documents(odd_documents):
     got = sorted(map(tuple, similar_documents(odd_documents).select("doc_id", "component_id").collect()))
     assert got == [(1, 1), (2, 2), (3, 3), (4, 4), (5, 5), (6, 5), (7, 7), (7, 7), (8, 8)]
