@@ -3,7 +3,8 @@
 The likelihood of a text under character models is combined with the language its markup
 declares and with what is usual for its host. Host priors are counted over the
 whole corpus and smoothed towards those of the address suffix, which are smoothed towards all
-documents. How far a declaration can be trusted is counted, too.
+documents. How far a declaration can be trusted is counted, too. A text can also be in none of the
+languages: then all its trigrams are equally likely.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ SAMPLE = 20_000  # labelled documents, at most about so many, that the character
 FEATURES = 1 << 14
 EVIDENCE = 200  # characters that a text counts for at most: neighbouring ones say much the same
 SMOOTH = 20.0  # documents that the wider group counts for in a prior
+UNKNOWN = 0.001  # share of texts that are expected to be in none of the languages
 PIECE = 1 << 20
 
 
@@ -60,14 +62,14 @@ def train(docs: DataFrame, id_col: str, text_col: str, label_col: str) -> tuple[
 
 
 def text_scores(text: str | None, model: np.ndarray) -> list[float] | None:
-    """Log-likelihood of the text in each language; nothing for a text without letters."""
+    """Log-likelihood of the text in each language, and last in none; nothing for a text without letters."""
     if not text or not any(map(str.isalpha, text)):
         return None
     total, count = np.zeros(model.shape[1]), 0
     for found in trigrams(text):
         total += model[found].sum(axis=0, dtype=np.float64)
         count += len(found)
-    return (total * min(1.0, EVIDENCE / max(1, count))).tolist()
+    return (np.append(total, -count * np.log(FEATURES)) * min(1.0, EVIDENCE / max(1, count))).tolist()
 
 
 def shares(counts: list[Column], wider: list[Column] | None = None) -> Column:
@@ -83,7 +85,8 @@ def identify_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     ``address_col`` holds a URL or a bare host name; its suffix is what follows the last dot. Returns the
     id, ``language``, ``probability`` and ``accepted``. A text without letters (null and empty ones, too)
-    has no language and is not accepted, nor is one whose probability is under ``least``. Missing
+    has no language and is not accepted, nor is one whose probability is under ``least``, as that of a text in
+    a language without labels. Missing
     declarations and addresses form groups of their own. Without any labelled text nothing is accepted.
     """
     labels, model = train(docs, id_col, text_col, declared_col)
@@ -109,12 +112,12 @@ def identify_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     suffixes = hosts.groupBy("suffix").agg(*summed).crossJoin(whole).select("suffix", shares(number, wider).alias("wider"))
     priors = stored(hosts.join(suffixes, "suffix").select("suffix", "host", shares(number, wider).alias("prior")), "host-priors")
     # how often each declaration goes with each language, as a share of that language
-    overall = scored.agg(*counted).first()
-    trust = stored(scored.groupBy("declared").agg(*counted).select("declared", F.array(*[
-        (n + 1) / F.lit(float(overall[i] + SMOOTH)) for i, n in enumerate(number)]).alias("trust")), "declarations")
-    fused = F.zip_with(F.zip_with("scores", "prior", lambda s, p: s + F.log(p)), "trust", lambda s, t: s + F.log(t))
+    overall = scored.agg(*counted, F.count("*").alias("rows")).first()
+    trust = stored(scored.groupBy("declared").agg(*counted, F.count("*").alias("rows")).select("declared", F.array(*[
+        (n + 1) / F.lit(float(overall[i] + SMOOTH)) for i, n in enumerate([*number, F.col("rows")])]).alias("trust")), "declarations")
+    fused = F.zip_with(F.zip_with("scores", F.array_append("prior", F.lit(UNKNOWN)), lambda s, p: s + F.log(p)), "trust", lambda s, t: s + F.log(t))
     named = F.array(*map(F.lit, labels))
-    top = F.array_max("fused")
+    top = F.array_max(F.slice("fused", 1, len(labels)))
     chance = 1 / F.aggregate("fused", F.lit(0.0), lambda total, s: total + F.exp(s - top))
     return (scored.join(priors, ["suffix", "host"]).join(trust, "declared").withColumn("fused", fused)
             .select(F.col("id").alias(id_col), F.element_at(named, F.array_position("fused", top).cast("int")).alias("language"),
