@@ -15,8 +15,10 @@ from .jaccard_join import similar_documents
 from .language_id import identify_languages
 from .line_dedup import dedup_lines
 from .packing import pack_documents
+from .pages import read_pages
 from .secret_scan import secret_digests
 from .sharding import shard_documents
+from .tables import stored
 
 
 def documents(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -38,9 +40,10 @@ def documents_without_shared_lines(spark: SparkSession, base_dir: str) -> DataFr
     return dedup_lines(documents(spark, base_dir)).select("doc_id", "lines_cut", "text")
 
 
-def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Language of every document, from its text, its declared language and its source."""
-    return identify_languages(documents(spark, base_dir))
+def page_languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Language of every web page, from its visible text, the language its markup declares and its address."""
+    pages = read_pages(spark.read.parquet(f"{base_dir}/pages.parquet")).select("page_id", "text", "lang", "url")
+    return identify_languages(stored(pages, "pages"), id_col="page_id", address_col="url")
 
 
 def near_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
