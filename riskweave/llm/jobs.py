@@ -16,7 +16,9 @@ from .language_id import identify_languages
 from .line_dedup import dedup_lines
 from .packing import pack_documents
 from .pages import read_pages
+from .phrases import mine_phrases
 from .secret_scan import secret_digests
+from .sequence_files import read_sequences, write_sequences
 from .sharding import shard_documents
 from .tables import stored
 
@@ -25,9 +27,9 @@ def documents(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir}/documents.parquet")
 
 
-def vocabulary() -> str:
-    """The default byte-level BPE file, in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def vocabulary(name: str = "byte_bpe_50k.json") -> str:
+    """A tokenizer file in the folder that TOKENIZER_DIR names; by default the byte-level BPE one."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def near_copies(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -82,3 +84,14 @@ def document_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
     """All documents in sequences of 2048 tokens, sources mixed evenly."""
     return pack_documents(documents(spark, base_dir), vocabulary(), keep_ids=False).drop("ids")
+
+
+def sequence_file_digests(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the token ids of all documents to files of equal-length sequences, and read every document back from them."""
+    files = write_sequences(documents(spark, base_dir), vocabulary("word_bpe_49k.json"))
+    return read_sequences(files).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def collocations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 2000 strongest collocations of each language."""
+    return mine_phrases(documents(spark, base_dir))
