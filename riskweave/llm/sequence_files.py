@@ -9,6 +9,7 @@ files complete in themselves.
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator
 from functools import cache
@@ -22,40 +23,47 @@ from pyspark.sql.window import Window
 from tokenizers import Tokenizer
 
 from ..session import checkpoint_dir
+from .bpe import token_bytes
 from .tables import few_rows, stored
 
 KEPT = 1_000_000  # fragments that a worker remembers
 KEPT_BYTES = 64  # longer ones are not remembered
+WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")  # Latin letters, whose small forms are single characters
 BATCH = 512  # sequences in one record batch
 
 
 class Fragments(dict):
     """Ids of text fragments between white space, for vocabularies that never merge across it.
 
-    Each fragment is encoded by the tokenizer the first time it is met. Punctuation after a letter and
-    capital ASCII letters make no new fragment, as such vocabularies split there and ignore case."""
+    Each fragment is encoded by the tokenizer the first time it is met. Such vocabularies split a word from the
+    punctuation after it and ignore case, so only a word's plain form is encoded, directly by the merge model."""
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.model = self.tokenizer.model
         self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 2**16 else "<u4")
-        self.special = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.shown = {byte: char for char, byte in token_bytes().items()}
 
     def __missing__(self, fragment: bytes) -> bytes:
-        body, small = fragment.rstrip(b".,;:!?"), fragment.lower()
-        if len(body) < len(fragment) and body[-1:].isalpha():
-            found = self[body] + self[fragment[len(body):]]
-        elif small != fragment and fragment.isascii() and not any(s in small for s in self.special):
-            found = self[small]
+        text = fragment.decode()
+        word = WORD.fullmatch(text)
+        if not word:
+            found = self.packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
+        elif word[2] or word[1] != word[1].lower():
+            found = self[word[1].lower().encode()] + (self[word[2].encode()] if word[2] else b"")
         else:
-            found = np.array(self.tokenizer.encode(fragment.decode(), add_special_tokens=False).ids, self.kind).tobytes()
+            found = self.packed([t.id for t in self.model.tokenize(fragment.decode("latin-1").translate(self.shown))])
         if len(fragment) <= KEPT_BYTES:
             if len(self) >= KEPT:
                 self.clear()
             self[fragment] = found
         return found
 
+    def packed(self, ids: list[int]) -> bytes:
+        return np.array(ids, self.kind).tobytes()
+
     def encode(self, text: str | None) -> bytes:
         return b"".join(map(self.__getitem__, (text or "").encode().split()))
 
