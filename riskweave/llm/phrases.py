@@ -99,19 +99,28 @@ def bitmap_of(phrases: DataFrame) -> np.ndarray:
     return whole
 
 
-def mine_shards(texts: DataFrame, sizes: tuple[int, ...], support: int, shards: int, known=None) -> DataFrame:
+def known_parts(known: np.ndarray, lang: str, words: pa.Array, ids: np.ndarray, at: np.ndarray, size: int, part: int) -> np.ndarray:
+    """Those places at which all parts of ``part`` words of the phrase of ``size`` words are in the bitmap."""
+    each, there = np.zeros(len(ids), bool), places(ids, part)
+    each[there] = held_by(known, hashes(lang, words, ids, there, part))
+    for i in range(size - part + 1):
+        at = at[each[at + i]]
+    return at
+
+
+def mine_shards(texts: DataFrame, sizes: tuple[int, ...], support: int, shards: int, known=None, part: int = 0) -> DataFrame:
     """Hashes of the phrases of the given sizes that reach their part of ``support`` in at least one shard.
 
-    With ``known``, a broadcast bitmap, only phrases whose word pairs are all in it are looked at. If a phrase had fewer than
-    the local support in every shard, it would have fewer than ``support`` in all."""
+    If a phrase had fewer than the local support in every shard, it would have fewer than ``support`` in all. With ``part``, only
+    phrases whose parts of so many words are all in the broadcast bitmap ``known`` are looked at, as others are rare."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         low = np.uint64(2 ** SHARD_BITS - 1)
         shard = np.uint64(TaskContext.get().partitionId() % shards)
         for lang, words, ids in word_runs(batches):
             for size in sizes:
                 at = places(ids, size)
-                if known:
-                    at = common(known.value, lang, words, ids, at, size)
+                if part:
+                    at = known_parts(known.value, lang, words, ids, at, size, part)
                 found, times = np.unique(hashes(lang, words, ids, at, size) & ~low | shard, return_counts=True)
                 yield pa.record_batch({"phrase": pa.array(found.view(np.int64)), "times": pa.array(times, pa.int64())})
 
@@ -119,19 +128,9 @@ def mine_shards(texts: DataFrame, sizes: tuple[int, ...], support: int, shards:
             .where(F.col("times") > (support - 1) // shards).select("phrase"))
 
 
-def common(pairs: np.ndarray, lang: str, words: pa.Array, ids: np.ndarray, at: np.ndarray, size: int) -> np.ndarray:
-    """Those of the places at which all word pairs of the phrase are in the bitmap."""
-    each = np.zeros(len(ids), bool)
-    two = places(ids, 2)
-    each[two] = held_by(pairs, hashes(lang, words, ids, two, 2))
-    for i in range(size - 1):
-        at = at[each[at + i]]
-    return at
-
-
-def count_phrases(texts: DataFrame, short, long, longest: int) -> DataFrame:
-    """Exact counts of all phrases in the bitmaps ``short`` (one and two words) and ``long`` (more): ``lang``, ``phrase``,
-    ``size`` and ``f``. A row of size 0 for each language has the number of all its words."""
+def count_phrases(texts: DataFrame, known, longest: int) -> DataFrame:
+    """Exact counts of all phrases in the broadcast bitmap ``known``: ``lang``, ``phrase``, ``size`` and ``f``. A row of size 0
+    for each language has the number of all its words."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def rows(size: int, phrases: pa.Array, times: np.ndarray) -> pa.RecordBatch:
             return pa.record_batch({"lang": pa.array([lang] * len(times), pa.string()), "phrase": phrases.cast(pa.string()),
@@ -139,11 +138,12 @@ def count_phrases(texts: DataFrame, short, long, longest: int) -> DataFrame:
 
         for lang, words, ids in word_runs(batches):
             yield rows(0, pa.array([""]), np.array([np.count_nonzero(ids >= 0)]))
+            at = places(ids, 1)
             for size in range(1, longest + 1):
-                at = places(ids, size)
-                if size > 2:
-                    at = common(short.value, lang, words, ids, at, size)
-                at = at[held_by((short if size <= 2 else long).value, hashes(lang, words, ids, at, size))]
+                # a frequent phrase goes on from a frequent one
+                at = at[at + size <= len(ids)]
+                at = at[ids[at + size - 1] >= 0]
+                at = at[held_by(known.value, hashes(lang, words, ids, at, size))]
                 # number the phrases word by word; hashes could mistake one for another here
                 key = ids[at]
                 for i in range(1, size):
@@ -194,11 +194,12 @@ def mine_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
         raise ValueError(f"shards must be between 1 and {2 ** SHARD_BITS}")
     share = docs.sparkSession.sparkContext.broadcast
     texts = docs.select(F.coalesce(lang_col, F.lit("und")).alias("lang"), F.col(text_col).alias("text"))
-    short = share(bitmap_of(mine_shards(texts, (1, 2), support, shards)))
-    long = share(bitmap_of(mine_shards(texts, (3, 4), support, shards, short)))
-    counts = stored(count_phrases(texts, short, long, 4).where((F.col("size") == 0) | (F.col("f") >= support)), "phrases")
+    words = bitmap_of(mine_shards(texts, (1,), support, shards))
+    pairs = words | bitmap_of(mine_shards(texts, (2,), support, shards, share(words), 1))
+    known = pairs | bitmap_of(mine_shards(texts, (3, 4), support, shards, share(pairs), 2))
+    counts = stored(count_phrases(texts, share(known), 4).where((F.col("size") == 0) | (F.col("f") >= support)), "phrases")
     scored = stored(score_phrases(counts.where("size > 0")), "scored")
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
     best = without_fragments(scored).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
-    words = counts.where("size = 0").select("lang", F.col("f").alias("n"))
-    return best.join(words, "lang").select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
+    totals = counts.where("size = 0").select("lang", F.col("f").alias("n"))
+    return best.join(totals, "lang").select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
