@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .shingles import LOWER
-from .tables import stored
+from .tables import hashed_share, stored
 
 SAMPLE = 20_000  # labelled documents, at most about so many, that the character models are trained on
 FEATURES = 1 << 14
@@ -51,7 +51,7 @@ def train(docs: DataFrame, id_col: str, text_col: str, label_col: str) -> tuple[
 
     labelled = docs.where(F.col(label_col).isNotNull() & F.col(text_col).isNotNull())
     share = min(1.0, SAMPLE / max(1, labelled.count()))
-    sample = labelled.where(F.pmod(F.xxhash64(id_col), F.lit(1_000_000)) < int(share * 1_000_000))
+    sample = labelled.where(hashed_share(id_col, share))
     rows = (sample.select(F.lower(label_col), text_col).mapInArrow(count, "label string, feature long, count long")
             .groupBy("label", "feature").agg(F.sum("count")).collect())
     labels = sorted({r[0] for r in rows})

@@ -15,6 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .tables import hashed_share
+
 #: Values assigned to names of secrets (at least 12 characters), access keys (18) and long hex numbers (16).
 ASSIGN = re.compile(r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
@@ -77,7 +79,7 @@ def train(docs: DataFrame, id_col: str, text_col: str) -> np.ndarray:
         yield pa.record_batch({"label": pa.array(label), "pair": pa.array(pair), "count": pa.array(seen[label, pair])})
 
     share = min(1.0, SAMPLE / max(1, docs.count()))
-    sample = docs.where(F.pmod(F.xxhash64(id_col), F.lit(1_000_000)) < int(share * 1_000_000)).select(text_col)
+    sample = docs.where(hashed_share(id_col, share)).select(text_col)
     seen = np.zeros((2, size * size))
     for label, pair, number in (sample.mapInArrow(count, "label long, pair long, count long")
                                 .groupBy("label", "pair").agg(F.sum("count")).collect()):
@@ -132,5 +134,5 @@ def secret_digests(docs: DataFrame) -> DataFrame:
         return F.size(F.filter("secrets", lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
 
     known = F.filter("secrets", lambda s: s.kind != KINDS[3])
-    return find_secrets(docs).select("doc_id", *map(number, KINDS), F.sha2(listed(known), 256).alias("base_sha256"),
-                                     listed(F.col("secrets")).alias("spans"))
+    return find_secrets(docs).select("doc_id", *map(number, KINDS[:3]), F.sha2(listed(known), 256).alias("base_sha256"),
+                                     listed(F.col("secrets")).alias("spans"), number(KINDS[3]))

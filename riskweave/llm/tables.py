@@ -6,7 +6,7 @@ import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..session import checkpoint_dir
@@ -21,6 +21,12 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def hashed_share(col: str, share: float) -> Column:
+    """Whether a row belongs to a sample of about this share of all rows, decided by the hash of a column. The whole
+    64-bit hash counts, so that a sample of billions of rows is no coarser than one of hundreds."""
+    return F.lit(True) if share >= 1 else F.xxhash64(col) < int(share * 2**64) - 2**63
+
+
 def few_rows(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
     """The same rows in small batches, so that what is made of them needs little memory."""
     for batch in batches:
