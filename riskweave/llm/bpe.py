@@ -27,6 +27,7 @@ WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 BLANKS = "\t\n\v\f\r \x85\xa0\u1680\u2028\u2029\u202f\u205f\u3000" + "".join(map(chr, range(0x2000, 0x200B)))
 KEPT = 200_000  # fragments that a worker remembers
 KEPT_CHARS = 64  # longer ones are not remembered
+LONG_BLANKS = re.compile(f"[{BLANKS}]{{1000,}}")
 
 
 def token_bytes() -> dict[str, int]:
@@ -52,6 +53,7 @@ class Codec(dict):
         if merged != sorted(merged):
             raise ValueError("the ids of this vocabulary do not follow the order of its merges")
         self.encoding = tiktoken.Encoding("fragments", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
+        self.one_word = tiktoken.Encoding("one word", pat_str="(?s:.+)", mergeable_ranks=ranks, special_tokens={})
         self.special = {t: np.array([i], "<u4").tobytes() for t, i in special.items()}
         self.at_special = re.compile("(" + "|".join(map(re.escape, special)) + ")") if special else None
         self.tokens = {i: t for t, i in ranks.items()} | {i: t.encode() for t, i in special.items()}
@@ -61,7 +63,14 @@ class Codec(dict):
         self.certain = re.compile(f"(?<![{re.escape(''.join(self.joined))}]) ") if self.joined else None
 
     def ids(self, text: str) -> bytes:
-        return np.array(self.encoding.encode_ordinary(text), "<u4").tobytes()
+        """Ids of a text without special tokens. The pattern search cannot take very long runs of white space. There, all
+        but the last character are one word, and that one goes with what follows; at the end of a text the run is one word."""
+        found, at = [], 0
+        for run in LONG_BLANKS.finditer(text) if len(text) >= 1000 else ():
+            end = run.end() - (run.end() < len(text))
+            found += self.encoding.encode_ordinary(text[at:run.start()]) + self.one_word.encode_ordinary(text[run.start():end])
+            at = end
+        return np.array(found + self.encoding.encode_ordinary(text[at:]), "<u4").tobytes()
 
     def __missing__(self, fragment: str) -> bytes:
         found = self.ids(" " + fragment)
