@@ -22,7 +22,7 @@ from pyspark.sql.window import Window
 from .bpe import codec
 from .tables import few_rows, stored
 
-QUEUES = 4096  # sources beyond so many share queues
+QUEUES = 4096  # the sources with the fewest documents share the last queue
 
 
 def places(queue: np.ndarray, block: np.ndarray, totals: list[tuple[int, int, int]], quantum: int) -> np.ndarray:
@@ -68,21 +68,23 @@ def pack_documents(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", tex
         part, end, reached = TaskContext.get().partitionId(), np.array([end_id], "<u4").tobytes(), {}
         for batch in few_rows(batches):
             ids = [codec(vocabulary).encode(t.as_py()) + end for t in batch.column("text")]
-            before = []
-            for queue, one in zip(batch.column("queue").to_pylist(), ids):
+            sources, before = batch.column("source").to_pylist(), []
+            queues, given = [number.get(s, QUEUES - 1) for s in sources], [(shares or {}).get(s) for s in sources]
+            for queue, one in zip(queues, ids):
                 before.append(reached.get(queue, 0))
                 reached[queue] = before[-1] + len(one) // 4
             yield pa.record_batch({
-                "id": batch.column("id"), "queue": batch.column("queue"), "share": batch.column("share"),
+                "id": batch.column("id"), "queue": pa.array(queues, pa.int64()), "share": pa.array(given, pa.int64()),
                 "part": pa.array([part] * len(ids), pa.int64()), "before": pa.array(before, pa.int64()),
                 "tokens": pa.array([len(i) // 4 for i in ids], pa.int64()), "ids": pa.array(ids, pa.binary())})
 
-    named = F.lit(None).cast("long")
-    for source, share in (shares or {}).items():
-        named = F.when(F.col(source_col) == source, share).otherwise(named)
-    queued = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"),
-                         F.pmod(F.xxhash64(source_col), F.lit(QUEUES)).cast("long").alias("queue"),
-                         named.alias("share"))
+    if len(shares or {}) >= QUEUES:
+        raise ValueError(f"shares can be set for {QUEUES - 1} sources")
+    source = F.col(source_col).cast("string").alias("source")
+    largest = docs.groupBy(source).count().orderBy(
+        F.coalesce(F.col("source").isin(list(shares or {})), F.lit(False)).desc(), F.desc("count"), "source").limit(QUEUES - 1)
+    number = {s: i for i, (s, _) in enumerate(largest.collect())}
+    queued = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), source)
     encoded = stored(queued.mapInArrow(
         encode, "id long, queue long, share long, part long, before long, tokens long, ids binary"), "encoded")
     held = stored(encoded.groupBy("queue", "part").agg(F.sum("tokens").alias("held"), F.max("share").alias("share")), "held")
