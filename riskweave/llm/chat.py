@@ -8,17 +8,22 @@ from pyspark.sql import functions as F
 TURNS = 64  # numbered turns in one example; longer dialogues give several
 
 
+def unmarked(text: str | None) -> str:
+    """What a participant wrote, without anything that could pass for a mark of the transcript."""
+    return (text or "").replace("<|", "< |")
+
+
 def render(turns: list[dict], speaker: str) -> dict:
     """The dialogue with one speaker as assistant, and the spans of what that speaker says."""
     text, spans = [], []
     at = 0
     for turn in turns:
-        said = turn["text"] or ""
+        said = unmarked(turn["text"])
         if turn["role"] == speaker:
             head = "<|assistant|>\n"
             spans.append({"start": at + len(head), "end": at + len(head) + len(said)})
         else:
-            head = "<|system|>\n" if turn["role"] == "system" else f"<|user name={turn['role'] or 'unknown'}|>\n"
+            head = "<|system|>\n" if turn["role"] == "system" else f"<|user name={unmarked(turn['role']) or 'unknown'}|>\n"
         text.append(f"{head}{said}\n<|end|>\n")
         at += len(text[-1])
     return {"text": "".join(text), "spans": spans}
@@ -32,7 +37,7 @@ def rotate_perspectives(turns: DataFrame, id_col: str = "conv_id", turn_col: str
     Returns the id, ``part`` (of a long dialogue), ``speaker``, ``text``, ``spans`` (code points of the text to
     learn from, end exclusive) and ``turns`` (of the part). Every participant of the dialogue has a view of every
     part, and each part opens with the different system messages of those before it. Exact
-    repeats of a turn count once; different turns of one number are ordered by role and text. A turn
+    repeats of a turn count once; ``<|`` in texts and names becomes ``< |``, so that nobody can forge a turn; different turns of one number are ordered by role and text. A turn
     without dialogue or number stands alone, as its place is unknown. Null texts are empty, and a turn
     without a role has an unknown user, who gets no view.
     """
