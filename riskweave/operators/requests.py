@@ -36,6 +36,7 @@ def _number(v, name: str):
     as_number = F.try_variant_get(raw, "$", "double")
     from_text = F.when(text.rlike(DECIMAL_TEXT), text.try_cast("double"))
     value = F.when(missing, None).when(numeric, as_number).when(kind == "STRING", from_text)
+    value = F.when(F.abs(value) < float("inf"), value)  # 1e999 is too large for a double
     error = F.when(missing, F.lit(f"{name}:missing")).when(value.isNull(), F.lit(f"{name}:type"))
     return value, error
 
@@ -53,8 +54,10 @@ def _code(v, name: str):
 
 def validate_requests(df: DataFrame, payload: str = "payload", keep=("request_id", "received_at")) -> DataFrame:
     """One row per request: valid, errors (field order) and the twelve typed fields; a body
-    that is not a JSON object gives ['payload:invalid'] and NULL fields."""
+    that is not a JSON object gives ['payload:invalid'] and NULL fields. Of a field that is sent twice the
+    last value counts."""
     keep = list(keep)
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     parsed = df.select(*keep, F.try_parse_json(F.col(payload)).alias("_v"))
     v = F.col("_v")
     fields = parsed.select(*keep, F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False)).alias("_obj"),

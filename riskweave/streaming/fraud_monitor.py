@@ -63,7 +63,9 @@ def monitor_payments(spark: SparkSession, source: str, out_dir: str, file_glob:
 def fraud_monitor_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream the stored payments into daily fraud counts to the end of the input."""
     table = table_path(base_dir, "payments")
-    out_dir = output_dir(spark, "fraud_monitor", table_tag(spark, table))
-    if is_folder(spark, table):
+    folder = is_folder(spark, table)
+    # a folder grows by files, which the stream goes on from; a single file can only be replaced, and is counted anew
+    out_dir = output_dir(spark, "fraud_monitor", table_tag(spark, table, state_too=not folder))
+    if folder:
         return monitor_payments(spark, table, out_dir)
     return monitor_payments(spark, base_dir, out_dir, file_glob="payments.parquet")

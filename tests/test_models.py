@@ -170,3 +170,15 @@ def test_request_validation_rules(spark):
     assert got[1].most_common_ProviderId == 3 and got[1].most_common_ProductId == 7 and got[1].amount_count == 4.0
     assert got[2].amount_count == 30.0 and got[2].amount_sum == 5.0 and got[2].amount_mean is None
     assert got[3].amount_count is None
+
+
+def test_unknown_fields_and_boundless_numbers(spark):
+    # made-up request bodies: an unknown field sent twice, and numbers too large for a double
+    body = {f: 1 for f in req.REQUEST_FIELDS}
+    fine = json.dumps(body)[:-1] + ', "note": "a", "note": "b"}'
+    text, number = (json.dumps({**body, "amount_sum": 0}).replace('"amount_sum": 0', f'"amount_sum": {v}') for v in ('"1e999"', "1e999"))
+    rows = [(i, p) for i, p in enumerate([fine, text, number])]
+    got = {r.request_id: r for r in req.validate_requests(spark.createDataFrame(rows, "request_id long, payload string"),
+                                                          keep=["request_id"]).collect()}
+    assert got[0].valid and got[0].amount_sum == 1
+    assert got[1].errors == got[2].errors == ["amount_sum:type"] and got[1].amount_sum is got[2].amount_sum is None

@@ -7,6 +7,8 @@ import os
 import random
 import tempfile
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from riskweave.operators import requests as req
@@ -46,11 +48,11 @@ def test_stream_restart_equals_batch(spark):
         spark.createDataFrame(chunks[i], RISK_REQUESTS_SCHEMA).coalesce(1).write.mode("append").parquet(source)
 
     drop(0)
-    first = run_to_end(spark, source, model_path, f"{root}/out", max_files_per_trigger=1)
+    first = run_to_end(spark, source, model_path, f"{root}/out", files_per_batch=1)
     assert first.count() == len({r[0] for r in chunks[0] if r[0] % 9 != 0})
     drop(1)
     drop(2)
-    final = run_to_end(spark, source, model_path, f"{root}/out", max_files_per_trigger=1)
+    final = run_to_end(spark, source, model_path, f"{root}/out", files_per_batch=1)
     batch_in = spark.read.schema(RISK_REQUESTS_SCHEMA).parquet(source)
     checked = req.validate_requests(batch_in)
     batch = score_valid(load_model(model_path), checked.where("valid").dropDuplicates(["request_id"]))
@@ -60,3 +62,17 @@ def test_stream_restart_equals_batch(spark):
     assert len(got) == len({r[0] for r in got})
     rejects = spark.read.parquet(f"{root}/out/rejects")
     assert rejects.count() == checked.where("NOT valid").count()
+    assert rejects.where("errors[0] = 'amount_sum:missing'").count() == rejects.count()
+
+    # a file is replaced by a longer one of the same name
+    name = next(n for n in os.listdir(source) if n.endswith(".parquet"))
+    old = spark.read.schema(RISK_REQUESTS_SCHEMA).parquet(f"{source}/{name}").collect()
+    more = [(i, dt.datetime(2024, 2, 1), _body(rng, broken=(i % 9 == 0))) for i in range(100, 110)]
+    table = pa.Table.from_pylist([dict(zip(RISK_REQUESTS_SCHEMA.names, r)) for r in [*map(tuple, old), *more]],
+                                 pa.schema({"request_id": pa.int64(), "received_at": pa.timestamp("us", "UTC"), "payload": pa.string()}))
+    pq.write_table(table, f"{source}/{name}")
+    if os.path.exists(f"{source}/.{name}.crc"):
+        os.remove(f"{source}/.{name}.crc")
+    again = run_to_end(spark, source, model_path, f"{root}/out")
+    assert again.count() == len(got) + sum(i % 9 != 0 for i in range(100, 110)) == again.select("request_id").distinct().count()
+    assert run_to_end(spark, source, model_path, f"{root}/out").count() == again.count()
