@@ -17,6 +17,7 @@ import itertools
 import math
 import random
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -29,6 +30,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.stats import running_totals
+from ..session import materialize
 from .transforms import MedianImputer, assemble
 
 SEED = 42
@@ -275,6 +277,62 @@ def cross_validate(train: DataFrame, features: Sequence[str], label: str, preset
     return results, best, refit
 
 
+def _setting(preset: Preset, params: dict, share: float, sum_w: float, features: int):
+    """The classifier of a grid point with a share of its trees or iterations, and a key that equal classifiers have in common."""
+    merged = {**preset.default, **params}
+    for effort in {"n_estimators", "max_iter"} & set(merged):
+        merged[effort] = max(1, round(int(merged[effort]) * share))
+    classifier = whole_features(preset.build(merged, sum_w), features)
+    chosen = {p.name: v for p, v in classifier.extractParamMap().items()}
+    if chosen.get("maxIter") == 1:
+        chosen.pop("stepSize", None)  # the rate only weighs trees against each other
+    return classifier, str(sorted(chosen.items(), key=lambda c: c[0]))
+
+
+def race(train: DataFrame, features: Sequence[str], label: str, preset: str, points: list[dict], key: str = "CustomerId",
+         finalists: int = 3, keep: float = 0.2, least_rows: int = 1000, folds: int = 3, parallelism: int = 8) -> list[dict]:
+    """The few grid points worth a full cross-validation.
+
+    All points start with few rows, trees and iterations. After each round only the best share `keep` of them goes on, with as many times
+    of each, until no more than `finalists` are left. A round learns from all folds but the first and measures
+    ROC-AUC on that one; at least `least_rows` rows of each class take part, if there are so many. Points that mean
+    the same classifier in a round are fitted once. Ties go to the earlier point."""
+    p = PRESETS[preset]
+    rounds = max(0, math.ceil(math.log(len(points) / finalists) / -math.log(keep))) if points else 0
+    if not rounds:
+        return points
+    data = materialize(with_weights(stratified_folds(train, key, label, folds), label))
+    sizes = {r[label]: r["count"] for r in data.groupBy(label).count().collect()}
+    weight = "weight" if p.weighted else None
+    for left in range(rounds, 0, -1):
+        share = keep ** left
+        part = F.xxhash64(F.lit("race"), key).cast("double") / 2.0**64 + 0.5
+        some = F.lit(False)
+        for value, size in sizes.items():
+            some = some | ((F.col(label) == value) & (part <= max(share, least_rows / size)))
+        rows = data.where(some)
+        prepared = Pipeline(stages=[MedianImputer(inputCols=list(features)), assemble(features)]).fit(rows.where("fold <> 0"))
+        ready = prepared.transform(rows).select("features", label, "weight", "fold")
+        ready = ready.coalesce(math.ceil(rows.count() / 50_000)).persist()  # few rows make many short jobs
+        learn, check = ready.where("fold <> 0"), ready.where("fold = 0")
+        sum_w = float(learn.select(F.sum("weight") if weight else F.count(F.lit(1))).first()[0])
+        settings = [_setting(p, point, share, sum_w, len(features)) for point in points]
+
+        def measured(classifier):
+            classifier = classifier.setFeaturesCol("features").setLabelCol(label)
+            fitted = (classifier.setWeightCol(weight) if weight else classifier).fit(learn)
+            return exact_auc_evaluator(label).evaluate(fitted.transform(check))
+
+        distinct = {name: classifier for classifier, name in settings}
+        with ThreadPoolExecutor(parallelism) as threads:
+            scores = dict(zip(distinct, threads.map(measured, distinct.values())))
+        ready.unpersist()
+        order = sorted(range(len(points)), key=lambda i: (-scores[settings[i][1]], i))
+        stay = finalists if left == 1 else max(finalists, math.ceil(len(points) * keep))
+        points = [points[i] for i in sorted(order[:stay])]
+    return points
+
+
 # ------------------------------------------------------------------ runs
 
 

@@ -150,8 +150,9 @@ def random_search(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def train_all_models(spark: SparkSession, base_dir: str, models=tuple(DEFAULT_MODELS)) -> DataFrame:
-    """Every default model with a whole-grid and a 10-point random search (3-fold
-    cross-validated ROC-AUC), refitted and measured on the test rows. A failed run is
+    """Every default model with a search of its whole grid and one of 10 random points. The points race each other
+    on growing parts of the training rows; the last few are compared by 3-fold cross-validated ROC-AUC, and the winner is refitted
+    and measured on the test rows. A failed run is
     recorded with its error and the rest continue. Writes the runs table, every refit
     model, the leaderboard and the chosen (best test ROC-AUC) model."""
     train, test = _sides(spark, base_dir)
@@ -163,7 +164,8 @@ def train_all_models(spark: SparkSession, base_dir: str, models=tuple(DEFAULT_MO
         for search, points in (("grid", trn.grid_points(preset.grid)),
                                ("random", trn.random_points(preset.grid, 10, trn.SEED))):
             try:
-                results, best, refit = trn.cross_validate(train, FEATURES, LABEL, name, points, KEY, folds=3)
+                last = trn.race(train, FEATURES, LABEL, name, points, KEY)
+                results, best, refit = trn.cross_validate(train, FEATURES, LABEL, name, last, KEY, folds=3)
                 cv = results.where("rank = 1").first()["mean_cv_roc_auc"]
                 metrics = test_metrics(trn.score(refit, test, KEY, keep=[LABEL]))
                 save_model(refit, output_dir(spark, "models", tag, f"{name}_{search}"))
