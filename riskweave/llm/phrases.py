@@ -29,7 +29,8 @@ SEPARATORS = b".,;:!?\n\x0b\x0c\r"
 PLAIN = bytes.maketrans(SEPARATORS + b"\t" + bytes(range(65, 91)), b"." * len(SEPARATORS) + b" " + bytes(range(97, 123)))
 PART = 8_000_000  # bytes of text that a task looks at together
 BITS = 27  # the bitmap has two to the power of this many bits: 16 MB
-SHARD_BITS = 8  # of a phrase's hash give way to the shard's number
+#: While shards are mined, a phrase is known by 38 bits of its hash and 2 of its shard. The rest is zero, which packs well.
+HASH_BITS, SHARD_BITS = 38, 2
 
 
 def parts(text: bytes) -> Iterator[bytes]:
@@ -114,14 +115,14 @@ def mine_shards(texts: DataFrame, sizes: tuple[int, ...], support: int, shards:
     If a phrase had fewer than the local support in every shard, it would have fewer than ``support`` in all. With ``part``, only
     phrases whose parts of so many words are all in the broadcast bitmap ``known`` are looked at, as others are rare."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        low = np.uint64(2 ** SHARD_BITS - 1)
-        shard = np.uint64(TaskContext.get().partitionId() % shards)
+        unused = np.uint64(64 - HASH_BITS)
+        shard = np.uint64(TaskContext.get().partitionId() % shards) << np.uint64(64 - HASH_BITS - SHARD_BITS)
         for lang, words, ids in word_runs(batches):
             for size in sizes:
                 at = places(ids, size)
                 if part:
                     at = known_parts(known.value, lang, words, ids, at, size, part)
-                found, times = np.unique(hashes(lang, words, ids, at, size) & ~low | shard, return_counts=True)
+                found, times = np.unique(hashes(lang, words, ids, at, size) >> unused << unused | shard, return_counts=True)
                 yield pa.record_batch({"phrase": pa.array(found.view(np.int64)), "times": pa.array(times, pa.int64())})
 
     return (texts.mapInArrow(count, "phrase long, times long").groupBy("phrase").agg(F.sum("times").alias("times"))
@@ -181,7 +182,7 @@ def without_fragments(scored: DataFrame, share: int = 80) -> DataFrame:
 
 
 def mine_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", support: int = 30, top: int = 2000,
-                 shards: int = 5) -> DataFrame:
+                 shards: int = 2) -> DataFrame:
     """The strongest collocations of two to four words in each language.
 
     Words are lower-cased (A-Z) and stand between blanks; no phrase goes across punctuation or a line end. A phrase needs ``support``

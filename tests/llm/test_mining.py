@@ -84,7 +84,7 @@ def plain_phrases(docs, support, top):
             for i, (score, a, p, left, right) in enumerate(sorted(rows)[:top])}
 
 
-@pytest.mark.parametrize("support, shards", [(30, 5), (7, 3), (2, 5), (4, 1)])
+@pytest.mark.parametrize("support, shards", [(30, 2), (7, 3), (2, 4), (4, 1)])
 def test_collocations_equal_a_plain_count(spark, odd_documents, support, shards, monkeypatch):
     pick = random.Random(support)
     rows = [(i, "".join(pick.choice(WORDS[:7] + ["É", "Cedar", "\x00"]) + pick.choice([" "] * 9 + [", ", "\t", ".", "\r\n"])
