@@ -133,12 +133,13 @@ def count_phrases(texts: DataFrame, known, longest: int) -> DataFrame:
     """Exact counts of all phrases in the broadcast bitmap ``known``: ``lang``, ``phrase``, ``size`` and ``f``. A row of size 0
     for each language has the number of all its words."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def rows(size: int, phrases: pa.Array, times: np.ndarray) -> pa.RecordBatch:
-            return pa.record_batch({"lang": pa.array([lang] * len(times), pa.string()), "phrase": phrases.cast(pa.string()),
-                                    "size": pa.array(np.full(len(times), size, np.int32)), "f": pa.array(times, pa.int64())})
+        def rows(phrases: pa.Array, times: np.ndarray) -> pa.RecordBatch:
+            # one text for language and phrase makes shorter rows to move; no phrase holds a tab
+            keys = pc.binary_join_element_wise(pa.scalar(lang, phrases.type), phrases, pa.scalar("\t", phrases.type))
+            return pa.record_batch({"key": keys.cast(pa.string()), "f": pa.array(times, pa.int64())})
 
         for lang, words, ids in word_runs(batches):
-            yield rows(0, pa.array([""]), np.array([np.count_nonzero(ids >= 0)]))
+            yield rows(pa.array([""]), np.array([np.count_nonzero(ids >= 0)]))
             at = places(ids, 1)
             for size in range(1, longest + 1):
                 # a frequent phrase goes on from a frequent one
@@ -151,10 +152,12 @@ def count_phrases(texts: DataFrame, known, longest: int) -> DataFrame:
                     key = np.unique(key, return_inverse=True)[1] * len(words) + ids[at + i]
                 _, first, times = np.unique(key, return_index=True, return_counts=True)
                 spelled = [words.take(pa.array(ids[at[first] + i])) for i in range(size)]
-                yield rows(size, pc.binary_join_element_wise(*spelled, pa.scalar(" ", pa.large_string())), times)
+                yield rows(pc.binary_join_element_wise(*spelled, pa.scalar(" ", pa.large_string())), times)
 
-    return (texts.mapInArrow(count, "lang string, phrase string, size int, f long")
-            .groupBy("lang", "phrase", "size").agg(F.sum("f").alias("f")))
+    phrase = F.substring_index("key", "\t", -1)
+    return (texts.mapInArrow(count, "key string, f long").groupBy("key").agg(F.sum("f").alias("f")).select(
+        F.expr("left(key, length(key) - length(substring_index(key, '\t', -1)) - 1)").alias("lang"), phrase.alias("phrase"),
+        F.when(phrase == "", 0).otherwise(F.size(F.split(phrase, " "))).alias("size"), "f"))
 
 
 def score_phrases(counts: DataFrame, scale: int = 2_000_000) -> DataFrame:
