@@ -143,3 +143,24 @@ def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float])
         return low if not part or low == high else (1 - part) * low + part * high
 
     return {c: [between(i, k) if i in total else None for k in range(len(probs))] for i, c in enumerate(cols)}
+
+
+def group_quantiles(df: DataFrame, groups: Sequence[str], value: str, probs: Sequence[float], name: str = "q") -> DataFrame:
+    """Linear-interpolated quantiles of `value` in each of a few groups, however large: the group columns and an array.
+
+    Values are counted per group, and the two neighbours of each position are read off the running counts, so
+    no task holds a whole group. Null values are left out; groups without any other do not appear."""
+    packed = df.where(F.col(value).isNotNull()).select(F.struct(*groups).alias("_g"), F.col(value).cast("double").alias("_v"))
+    counts = materialize(packed.groupBy("_g", "_v").agg(F.count(F.lit(1)).alias("n")))
+    totals = counts.groupBy("_g").agg(F.sum("n").alias("_rows"))
+    reached = running_totals(counts, "_v", ["n"], partition_cols=["_g"]).join(F.broadcast(totals), "_g")
+    place = [F.lit(float(p)) * (F.col("_rows") - 1) for p in probs]
+    sides = [F.min(F.when(F.col("cum_n") > F.floor(at) + up, F.col("_v"))).alias(f"_{i}_{up}")
+             for i, at in enumerate(place) for up in (0, 1)]
+    found = reached.groupBy("_g", "_rows").agg(*sides)
+
+    def between(i: int) -> Column:
+        low, high, part = F.col(f"_{i}_0"), F.coalesce(f"_{i}_1", f"_{i}_0"), place[i] - F.floor(place[i])
+        return F.when((part == 0) | (low == high), low).otherwise((1 - part) * low + part * high)
+
+    return found.select(*[F.col(f"_g.{g}").alias(g) for g in groups], F.array(*map(between, range(len(probs)))).alias(name))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.columns import MONEY, round_cents
-from ..functions.stats import exact_quantiles, histogram, running_totals
+from ..functions.stats import exact_quantiles, group_quantiles, histogram, running_totals
 from ..session import materialize
 
 RFM = ("recency", "frequency", "monetary")
@@ -37,13 +37,12 @@ def rfm_long(df: DataFrame, group: str, metrics: Sequence[str] = RFM) -> DataFra
 def cluster_summary(df: DataFrame, cluster: str = "cluster") -> DataFrame:
     """Size, percent, mean recency, mean frequency and median monetary per non-empty segment."""
     total = df.select(F.count(F.lit(1))).scalar()
-    return df.groupBy(cluster).agg(
-        F.count(F.lit(1)).alias("size"),
-        _mean("recency").alias("mean_recency"),
-        _mean("frequency").alias("mean_frequency"),
-        F.median("monetary").alias("median_monetary"),
-    ).select(F.col(cluster).cast("int").alias("cluster"), "size", (100.0 * F.col("size") / total).alias("percent"),
-             "mean_recency", "mean_frequency", "median_monetary")
+    medians = group_quantiles(df, [cluster], "monetary", [0.5])
+    means = df.groupBy(cluster).agg(F.count(F.lit(1)).alias("size"), _mean("recency").alias("mean_recency"),
+                                    _mean("frequency").alias("mean_frequency"))
+    return means.join(medians.withColumnRenamed(cluster, "_c"), F.col(cluster).eqNullSafe(F.col("_c")), "left").select(
+        F.col(cluster).cast("int").alias("cluster"), "size", (100.0 * F.col("size") / total).alias("percent"),
+        "mean_recency", "mean_frequency", F.col("q")[0].alias("median_monetary"))
 
 
 def cluster_profile(df: DataFrame, cluster: str = "cluster", metrics: Sequence[str] = RFM) -> DataFrame:
@@ -151,12 +150,13 @@ def rebalance_label(df: DataFrame, label: str = "is_high_risk", cluster: str = "
 def compare_groups(df: DataFrame, label: str = "is_high_risk", metrics: Sequence[str] = RFM) -> DataFrame:
     """Customers, mean, sample std and median of each metric per label value, rounded."""
     long = rfm_long(df, label, metrics)
-    return long.groupBy(label, "metric").agg(
+    medians = group_quantiles(long, [label, "metric"], "value", [0.5]).toDF("_l", "_m", "q")
+    spread = long.groupBy(label, "metric").agg(
         F.count(F.lit(1)).alias("customers"),
         round_cents(_mean("value")).alias("mean"),
-        round_cents(F.stddev_samp("value")).alias("std"),
-        round_cents(F.median("value")).alias("median"),
-    ).select(F.col(label).cast("int").alias(label), "metric", "customers", "mean", "std", "median")
+        round_cents(F.stddev_samp("value")).alias("std"))
+    return spread.join(medians, F.col(label).eqNullSafe(F.col("_l")) & (F.col("metric") == F.col("_m")), "left").select(
+        F.col(label).cast("int").alias(label), "metric", "customers", "mean", "std", round_cents(F.col("q")[0]).alias("median"))
 
 
 def mann_whitney(df: DataFrame, label: str = "is_high_risk", metrics: Sequence[str] = RFM,
@@ -203,7 +203,7 @@ def box_stats(df: DataFrame, cluster: str = "cluster", metrics: Sequence[str] =
     ('all' and each segment) and metric."""
     long = rfm_long(df, cluster, metrics).where(F.col("value").isNotNull())
     long = long.select(F.explode(F.array(F.lit("all"), F.col(cluster).cast("string"))).alias("group"), "metric", "value")
-    q = long.groupBy("group", "metric").agg(F.percentile("value", [0.25, 0.5, 0.75]).alias("_q")).select(
+    q = group_quantiles(long, ["group", "metric"], "value", [0.25, 0.5, 0.75], "_q").select(
         "group", "metric", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"))
     q = q.withColumns({"_lo": F.col("q1") - k * (F.col("q3") - F.col("q1")),
                        "_hi": F.col("q3") + k * (F.col("q3") - F.col("q1"))})
