@@ -29,8 +29,9 @@ SEPARATORS = b".,;:!?\n\x0b\x0c\r"
 PLAIN = bytes.maketrans(SEPARATORS + b"\t" + bytes(range(65, 91)), b"." * len(SEPARATORS) + b" " + bytes(range(97, 123)))
 PART = 8_000_000  # bytes of text that a task looks at together
 BITS = 27  # the bitmap has two to the power of this many bits: 16 MB
-#: While shards are mined, a phrase is known by 38 bits of its hash and 2 of its shard. The rest is zero, which packs well.
-HASH_BITS, SHARD_BITS = 38, 2
+#: While shards are mined, a phrase is known by a few more bits of its hash than the bitmap tells apart, and by its
+#: shard. The rest is zero, which packs well. Phrases that share these bits are counted together, so none is missed.
+HASH_BITS, SHARD_BITS = 30, 2
 
 
 def parts(text: bytes) -> Iterator[bytes]:
