@@ -7,7 +7,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ["payments", "merchant_payments", "risk_requests", "variable_definitions"]
+TABLES = ["payments", "merchant_payments", "risk_requests", "request_outcomes", "variable_definitions"]
 
 
 def duck(base_dir: str, sql: str) -> pd.DataFrame:
