@@ -3,13 +3,13 @@
 Documents are paired through the lines they share: each holder of a line is paired with the
 line's first holder, so pairs grow with the text and not with the square of a line's holders. Lines too
 short to tell documents apart pair nothing. The two texts are aligned by patience diff, with a longest
-common subsequence between its anchors, and aligned blocks are deleted from the later document, as
-are shared lines that repeat or moved. A line's first holder always keeps it.
+common subsequence between its anchors, and aligned blocks are deleted from the later document. What is
+left is aligned again, so that blocks that moved or repeat go too. A line's first holder always keeps it.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 
 import numpy as np
@@ -120,21 +120,43 @@ def align(a: list[int], b: list[int]) -> list[tuple[int, int]]:
     return pairs[:-1]
 
 
-def shared_lines(later: list[int], sizes: list[int], earlier: list[int], least: int) -> list[int]:
-    """Positions in the later text of lines to delete: aligned blocks that hold at least so many characters,
-    and every line of that length that the earlier text has anywhere."""
-    held = set(earlier)
-    cut = [i for i, x in enumerate(later) if sizes[i] >= least and x in held]
+def align_rest(rest: list[int], later: list[int], earlier: list[int]) -> list[tuple[int, int]]:
+    """Aligned positions of the lines that a first alignment left: they are followed through the earlier text
+    in order, and from its beginning again whenever a line has no further place. This finds moved and repeated blocks."""
+    places: dict[int, list[int]] = {}
+    for j, x in enumerate(earlier):
+        places.setdefault(x, []).append(j)
+    pairs, j = [], -1
+    for i in rest:
+        if found := places.get(later[i]):
+            after = bisect_right(found, j)
+            j = found[after if after < len(found) else 0]
+            pairs.append((i, j))
+    return pairs
+
+
+def long_blocks(pairs: list[tuple[int, int]], sizes: list[int], least: int) -> list[int]:
+    """Positions in the later text of aligned blocks, unbroken in both texts, that hold at least so many characters."""
+    found: list[int] = []
     block: list[int] = []
     last = None
-    for i, j in [*align(later, earlier), (-9, -9)]:
+    for i, j in [*pairs, (-9, -9)]:
         if last and (i, j) != (last[0] + 1, last[1] + 1):
             if sum(sizes[k] for k in block) >= least:
-                cut += block
+                found += block
             block = []
         block.append(i)
         last = (i, j)
-    return cut
+    return found
+
+
+def shared_lines(later: list[int], sizes: list[int], earlier: list[int], least: int) -> list[int]:
+    """Positions in the later text of lines to delete: blocks of the alignment, then blocks of what it left. No
+    line of ``least`` characters that the earlier text has is left after that."""
+    cut = long_blocks(align(later, earlier), sizes, least)
+    gone = set(cut)
+    rest = [i for i in range(len(later)) if i not in gone]
+    return cut + long_blocks(align_rest(rest, later, earlier), sizes, least)
 
 
 def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least: int = LEAST_CHARS) -> DataFrame:
