@@ -8,7 +8,7 @@ with exactly the statistics learned here.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.columns import nan_to_null, parse_event_time, round_cents
@@ -180,25 +180,30 @@ def one_hot_categories(spark: SparkSession, base_dir: str) -> DataFrame:
                                       F.col("MerchantCategory_onehot").alias("category_onehot"))
 
 
-def ingest_payments(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Read the export with its declared schema, keep rows with a valid time and amount as
-    the clean table, and quarantine the rest with a reason; counts are written beside."""
+def sorted_out_payments(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Payments with a valid time and amount, and the quarantine of the rest with a reason. Both are written,
+    with the counts taken on the way."""
     use_utc(spark)
-    raw = read_payments(spark, base_dir)
-    t = parse_event_time("TransactionStartTime")
     amount_ok = nan_to_null("Amount").isNotNull()
-    staged = raw.withColumn("_t", t)
+    staged = read_payments(spark, base_dir).withColumn("_t", parse_event_time("TransactionStartTime"))
     valid = staged.where(F.col("_t").isNotNull() & amount_ok).withColumn("TransactionStartTime", F.col("_t")).drop("_t")
     quarantine = staged.where(F.col("_t").isNull() | ~amount_ok).withColumn(
         "reason", F.when(F.col("_t").isNull(), "bad_time").otherwise("bad_amount")).drop("_t")
     out = run_dir(spark, "ingest_payments")
-    write_table(valid, out + "/clean")
-    write_table(quarantine, out + "/quarantine")
-    clean = spark.read.parquet(out + "/clean")
-    counts = spark.createDataFrame([(raw.count(), clean.count(), spark.read.parquet(out + "/quarantine").count())],
+    rows = {}
+    for name, frame in (("clean", valid), ("quarantine", quarantine)):
+        seen = Observation()
+        write_table(frame.observe(seen, F.count(F.lit(1)).alias("n")), f"{out}/{name}")
+        rows[name] = seen.get["n"]
+    counts = spark.createDataFrame([(sum(rows.values()), rows["clean"], rows["quarantine"])],
                                    "read bigint, valid bigint, quarantined bigint")
     write_table(counts, out + "/counts")
-    return clean.select(*ALL_COLUMNS)
+    return spark.read.parquet(out + "/clean").select(*ALL_COLUMNS), spark.read.parquet(out + "/quarantine")
+
+
+def ingest_payments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Payments with a valid time and amount, typed; the rest goes to a quarantine with a reason."""
+    return sorted_out_payments(spark, base_dir)[0]
 
 
 INGEST_PAYMENTS_SQL = "WITH " + TYPED_PAYMENTS + "\nSELECT " + ", ".join(

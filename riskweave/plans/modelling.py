@@ -252,13 +252,14 @@ def proxy_model_path(spark: SparkSession, base_dir: str) -> str:
     return output_dir(spark, "models", table_tag(spark, table_path(base_dir, "payments"), state_too=False), "proxy_chosen")
 
 
-def score_customers(spark: SparkSession, base_dir: str) -> DataFrame:
+def score_customers(spark: SparkSession, base_dir: str, profile: DataFrame | None = None) -> DataFrame:
     """Default risk of every customer in the payments as they are now, by the saved model that
-    train_proxy_models chose; it is trained only if there is none. The scores table is replaced."""
+    train_proxy_models chose; it is trained only if there is none. The scores table is replaced.
+    A profile already built from these payments is not built again."""
     path = proxy_model_path(spark, base_dir)
     if not path_exists(spark, path + "/metadata"):
         train_proxy_models(spark, base_dir)
-    scored = trn.score(load_model(path), build_customer_profile(spark, base_dir), KEY)
+    scored = trn.score(load_model(path), profile or build_customer_profile(spark, base_dir), KEY)
     # the result stays readable when a later call replaces the table
     scores = materialize(scored.select(KEY, F.col("probability").alias("risk_probability"), F.col("prediction").alias("risk_label")))
     write_table(scores, output_dir(spark, "customer_scores", table_tag(spark, table_path(base_dir, "payments"), state_too=False)))

@@ -95,6 +95,18 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return files.exists(found) and files.getFileStatus(found).isDirectory()
 
 
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of what lies in a folder; none if there is no such folder."""
+    files, found = _hadoop_path(spark, path)
+    return [f.getPath().getName() for f in files.listStatus(found)] if files.exists(found) else []
+
+
+def create_marker(spark: SparkSession, path: str) -> None:
+    """An empty file; fails if there is one already."""
+    files, found = _hadoop_path(spark, path)
+    files.create(found, False).close()
+
+
 def table_tag(spark: SparkSession, path: str, state_too: bool = True) -> str:
     """Short tag of a stored table's place and state: it changes when the table is written anew,
     unless only the place is asked for."""
