@@ -164,3 +164,31 @@ def group_quantiles(df: DataFrame, groups: Sequence[str], value: str, probs: Seq
         return F.when((part == 0) | (low == high), low).otherwise((1 - part) * low + part * high)
 
     return found.select(*[F.col(f"_g.{g}").alias(g) for g in groups], F.array(*map(between, range(len(probs)))).alias(name))
+
+
+def large_groups(df: DataFrame, key: str, least: int, most: int = 100_000) -> DataFrame:
+    """The groups with more than `least` rows and more than the `most`-th part of all rows, as `_large`: no more than
+    `most` of them at any size of the table, so they can be broadcast."""
+    total = df.select(F.count(F.lit(1))).scalar()
+    counts = df.groupBy(F.col(key).alias("_large")).agg(F.count(F.lit(1)).alias("_rows"))
+    return counts.where(F.col("_rows") > F.greatest(F.lit(least), total / F.lit(most))).select("_large", F.lit(True).alias("_is_large"))
+
+
+def spread_medians(df: DataFrame, key: str, value: str) -> DataFrame:
+    """Interpolated median of each group as (`_large`, `_median`), for groups of any size.
+
+    Values are counted across tasks, then summed by order of magnitude; only the magnitudes that hold the middle are
+    sorted, with a running count. No buffer holds a group. Nulls are left out."""
+    magnitude = F.floor(F.signum("_v") * F.log1p(F.abs("_v")) * 64)
+    counts = (df.select(F.struct(F.col(key)).alias("_k"), F.col(value).alias("_v")).where("_v is not null")
+              .groupBy("_k", "_v").agg(F.count(F.lit(1)).alias("_n")).withColumn("_m", magnitude))
+    ordered, whole = Window.partitionBy("_k").orderBy("_m"), Window.partitionBy("_k")
+    sums = counts.groupBy("_k", "_m").agg(F.sum("_n").alias("_in"))
+    sums = sums.select("_k", "_m", "_in", (F.sum("_in").over(ordered) - F.col("_in")).alias("_before"), (F.sum("_in").over(whole) - 1).alias("_last"))
+    low, high = F.floor(F.col("_last") / 2), F.ceil(F.col("_last") / 2)
+    middle = sums.where((F.col("_before") <= high) & (F.col("_before") + F.col("_in") > low)).drop("_in")
+    reached = F.col("_before") + F.sum("_n").over(Window.partitionBy("_k", "_m").orderBy("_v"))
+    found = counts.join(middle, ["_k", "_m"]).withColumn("_reached", reached).groupBy("_k").agg(
+        F.min(F.when(F.col("_reached") > low, F.col("_v"))).alias("_a"), F.min(F.when(F.col("_reached") > high, F.col("_v"))).alias("_b"))
+    return found.select(F.col(f"_k.{key}").alias("_large"),
+                        F.when(F.col("_a") == F.col("_b"), F.col("_a")).otherwise(0.5 * F.col("_a") + 0.5 * F.col("_b")).alias("_median"))

@@ -15,6 +15,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import money_mean, money_sum, money_sum_or_zero, nan_to_null, round_cents, whole_days
+from ..functions.stats import large_groups, spread_medians
+
+LARGE = 1_000_000  # rows of a customer whose median is found across tasks
 
 
 def latest_time(tx: DataFrame, ts: str):
@@ -70,6 +73,7 @@ def refreshed_recency(recency: str = "recency", offset_days: int = 30, default:
 
 
 def amount_stat_columns(amount: str, rounded: bool = True, std_default=None) -> list:
+    """Aggregates of a customer's amounts, for aggregate_with_median."""
     a = nan_to_null(amount)
     std = F.stddev_samp(a)
     if std_default is not None:
@@ -80,16 +84,27 @@ def amount_stat_columns(amount: str, rounded: bool = True, std_default=None) ->
         ("amount_std", std),
         ("amount_min", F.min(a)),
         ("amount_max", F.max(a)),
-        ("amount_median", F.median(a)),
+        ("amount_median", F.median(F.when(F.col("_is_large").isNull(), a))),
     ]
     cols = [F.count(a).alias("amount_count")]
     cols += [(round_cents(e) if rounded else e).alias(n) for n, e in parts]
     return cols
 
 
-def amount_stats(tx: DataFrame, key: str = "CustomerId", amount: str = "amt") -> DataFrame:
+def aggregate_with_median(tx: DataFrame, key: str, amount: str, aggregates, rounded: bool = True, large: int = LARGE) -> DataFrame:
+    """One row per customer of aggregates that include amount_stat_columns. The median of a customer with more than
+    `large` rows is found across tasks, as one buffer would have to hold all the customer's amounts."""
+    few = F.broadcast(large_groups(tx, key, large))
+    flagged = tx.join(few, F.col(key).eqNullSafe(F.col("_large")), "left")
+    medians = spread_medians(flagged.where("_is_large").select(key, nan_to_null(amount).alias("_amount")), key, "_amount")
+    median = round_cents("_median") if rounded else F.col("_median")
+    return (flagged.groupBy(key).agg(*aggregates).join(F.broadcast(medians), F.col(key).eqNullSafe(F.col("_large")), "left")
+            .withColumn("amount_median", F.coalesce("amount_median", median)).drop("_large", "_median"))
+
+
+def amount_stats(tx: DataFrame, key: str = "CustomerId", amount: str = "amt", large: int = LARGE) -> DataFrame:
     """Count, sum, mean, sample std, min, max and interpolated median of amounts, rounded to cents."""
-    return tx.groupBy(key).agg(*amount_stat_columns(amount))
+    return aggregate_with_median(tx, key, amount, amount_stat_columns(amount), large=large)
 
 
 def date_stat_columns(ts: str, latest) -> tuple[list, list]:
@@ -143,18 +158,18 @@ def top_customers(tx: DataFrame, key: str = "CustomerId", k: int = 5) -> DataFra
 
 
 def customer_profile(tx: DataFrame, key: str = "CustomerId", ts: str = "t", amount: str = "amt",
-                     category_cols: Sequence[str] = (), std_default=0.0) -> DataFrame:
+                     category_cols: Sequence[str] = (), std_default=0.0, large: int = LARGE) -> DataFrame:
     """Amount statistics, date statistics and most common categories in one aggregate.
 
     The three tables share the grouping key, so instead of full outer joins of three
     aggregates this is one shuffle with one combined aggregation buffer per customer.
     """
     date_aggs, date_derived = date_stat_columns(ts, latest_time(tx, ts))
-    agg = tx.groupBy(key).agg(
+    agg = aggregate_with_median(tx, key, amount, [
         *amount_stat_columns(amount, std_default=std_default),
         *date_aggs,
         *[F.mode(c, True).alias(f"most_common_{c}") for c in category_cols],
-    )
+    ], large=large)
     amount_cols = ["amount_count", "amount_sum", "amount_mean", "amount_std", "amount_min", "amount_max",
                    "amount_median"]
     return agg.select(key, *amount_cols, "date_min", "date_max", "date_count", *date_derived,

@@ -3,8 +3,11 @@
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from riskweave.functions.stats import group_quantiles
+from riskweave.operators.customers import amount_stats
+from riskweave.plans.customers import payments
 
 
 def test_group_quantiles_equal_numpy(spark):
@@ -16,3 +19,15 @@ def test_group_quantiles_equal_numpy(spark):
     assert set(got) == {"a", "b", "c", None}
     for group, found in got.items():
         np.testing.assert_allclose(found, np.quantile([v for g, _, v in rows if g == group and v is not None], probs), rtol=1e-12)
+
+
+def test_medians_of_large_customers_equal_those_of_small_ones(spark, sf_small, data_root):
+    for folder in (sf_small, data_root + "/odd"):
+        tx = payments(spark, folder).select("CustomerId", "amt")
+        tx = tx.unionByName(tx.limit(50).withColumn("CustomerId", F.lit(None).cast("string"))).persist()
+        plain = {r.CustomerId: r.m for r in tx.groupBy("CustomerId").agg(F.median("amt").alias("m")).collect()}
+        for large in (0, 5, 1_000_000):
+            got = {r.CustomerId: r.amount_median for r in amount_stats(tx, large=large).collect()}
+            assert got.keys() == plain.keys()
+            assert all(got[k] == m or abs(got[k] - m) <= 0.005 + 1e-9 for k, m in plain.items())
+        tx.unpersist()
