@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from riskweave.operators import training as trn
 from riskweave.plans import cleaning as jobs
 from oracle import assert_same, duck
 
@@ -29,3 +30,10 @@ def test_matches_reference_sql(spark, sf_mid, job, sql):
 def test_matches_reference_sql_on_odd_rows(spark, data_root, job, sql):
     base = data_root + "/odd"
     assert_same(job(spark, base), base, sql, rel=1e-9)
+
+
+def test_new_models_score_after_ingestion(spark, sf_small):
+    jobs.ingest_payments(spark, sf_small)
+    rows = spark.range(60).selectExpr("id as CustomerId", "cast(id % 2 as int) as is_high_risk", "double(id % 2 * 3 + id % 5) as a")
+    model = trn.fit_preset(rows, ["a"], "is_high_risk", "logistic_regression")
+    assert trn.score(model, rows).distinct().count() == 60
