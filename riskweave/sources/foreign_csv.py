@@ -1,14 +1,14 @@
 """CSV files that other systems wrote: typed rows, with broken records set aside.
 
-The files are parsed once. Good and broken records go to one table, parted by whether they are good, and the
-counts are taken on the way, so nothing is read again.
+The files are parsed once. Good and broken records go to one table, parted by whether they are good, so
+counting them reads no record again.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -57,13 +57,13 @@ def load_csv(spark: SparkSession, path: str, schema: T.StructType, out: str,
     staged = (rows.select(*[typed[f.name].alias(f.name) for f in schema], reason.alias("_reason"),
                           F.when(reason.isNotNull(), F.coalesce("_record", joined)).alias("_record"))
               .withColumn("_good", F.col("_reason").isNull()))
-    seen = Observation()
-    counted = staged.observe(seen, F.count(F.lit(1)).alias("read"), F.count_if("_good").alias("good"))
-    write_table(counted, f"{out}/records", partition_by=["_good"])
-    counts = {**seen.get, "quarantined": seen.get["read"] - seen.get["good"]}
+    write_table(staged, f"{out}/records", partition_by=["_good"])
+    stored = spark.read.schema(staged.schema).parquet(f"{out}/records")
+    # An Observation would be shorter, but once a session has used one, Spark 4.1 can't send newly fitted models to its tasks
+    counts = stored.agg(F.count(F.lit(1)).alias("read"), F.count_if("_good").alias("good"),
+                        F.count_if(~F.col("_good")).alias("quarantined")).first().asDict()
     write_table(spark.createDataFrame([counts], "read bigint, good bigint, quarantined bigint"), f"{out}/counts")
 
-    stored = spark.read.schema(staged.schema).parquet(f"{out}/records")
     return (stored.where("_good").select(*[f"`{f.name}`" for f in schema]),
             stored.where("not _good").select(F.col("_record").alias("record"), F.col("_reason").alias("reason")), counts)
 

@@ -2,6 +2,7 @@ import math
 
 import pytest
 
+from riskweave.operators import training as trn
 from riskweave.sources.foreign_csv import load_csv
 
 SCHEMA = "id bigint, name string, amount double"
@@ -52,3 +53,11 @@ def test_files_with_another_header_fail(spark, tmp_path):
     (tmp_path / "b.csv").write_text("name,id,amount\n1,2,3\n")
     with pytest.raises(Exception, match="(?i)header"):
         load_csv(spark, str(tmp_path), schema_of(spark), str(tmp_path / "out"))
+
+
+def test_new_models_score_after_files_were_loaded(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("id,name,amount\n1,x,2\n")
+    load_csv(spark, str(tmp_path / "a.csv"), schema_of(spark), str(tmp_path / "out"))
+    rows = spark.range(60).selectExpr("id as CustomerId", "cast(id % 2 as int) as is_high_risk", "double(id % 2 * 3 + id % 5) as a")
+    model = trn.fit_preset(rows, ["a"], "is_high_risk", "random_forest", {"n_estimators": 2})
+    assert trn.score(model, rows).distinct().count() == 60
