@@ -182,3 +182,17 @@ def test_unknown_fields_and_boundless_numbers(spark):
                                                           keep=["request_id"]).collect()}
     assert got[0].valid and got[0].amount_sum == 1
     assert got[1].errors == got[2].errors == ["amount_sum:type"] and got[1].amount_sum is got[2].amount_sum is None
+
+
+def test_silhouette_of_fewer_points_than_blocks(spark):
+    rows = [(i, float(i * i), i % 2) for i in range(7)]
+    df = spark.createDataFrame(rows, "CustomerId long, x double, cluster int")
+    want = clu.silhouette(df, ["x"], block_size=100).first()
+    assert clu.silhouette(df, ["x"], block_size=1).first().silhouette == pytest.approx(want.silhouette, rel=1e-12)
+
+
+def test_two_blocks_share_the_distances_between_them():
+    # points sorted by cluster, one coordinate
+    left, right = np.array([[0.0, 1.0, 5.0]]), np.array([[2.0, 9.0]])
+    to_right, to_left = clu.distance_sums(left, np.array([2, 1]), right, np.array([1, 1]))
+    assert to_right.tolist() == [[2, 1, 3], [9, 8, 4]] and to_left.tolist() == [[3, 17], [3, 4]]
