@@ -196,3 +196,13 @@ def test_two_blocks_share_the_distances_between_them():
     left, right = np.array([[0.0, 1.0, 5.0]]), np.array([[2.0, 9.0]])
     to_right, to_left = clu.distance_sums(left, np.array([2, 1]), right, np.array([1, 1]))
     assert to_right.tolist() == [[2, 1, 3], [9, 8, 4]] and to_left.tolist() == [[3, 17], [3, 4]]
+
+
+def test_rows_of_a_fold_are_prepared_once_for_all_points(spark, monkeypatch):
+    fits, fit = [], trn.MedianImputer._fit
+    monkeypatch.setattr(trn.MedianImputer, "_fit", lambda self, df: fits.append(1) or fit(self, df))
+    rows = spark.range(90).selectExpr("id as CustomerId", "cast(id % 2 as int) as is_high_risk", "double(id % 2 * 3 + id % 5) as a")
+    points = [{"n_estimators": 1}, {"n_estimators": 2}]
+    results, best, _ = trn.cross_validate(rows, ["a"], "is_high_risk", "random_forest", points, folds=2)
+    assert best in points and all(0 <= r.mean_cv_roc_auc <= 1 for r in results.collect())
+    assert len(fits) == 2 + 1  # one a fold, and one for the model fitted on all rows
