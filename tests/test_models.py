@@ -7,6 +7,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.ml.clustering import KMeans
 from pyspark.sql import functions as F
 
 from riskweave.operators import clustering as clu
@@ -206,3 +207,17 @@ def test_rows_of_a_fold_are_prepared_once_for_all_points(spark, monkeypatch):
     results, best, _ = trn.cross_validate(rows, ["a"], "is_high_risk", "random_forest", points, folds=2)
     assert best in points and all(0 <= r.mean_cv_roc_auc <= 1 for r in results.collect())
     assert len(fits) == 2 + 1  # one a fold, and one for the model fitted on all rows
+
+
+def test_kmeans_runs_of_all_sizes_share_their_passes(spark):
+    rng = random.Random(5)
+    rows = [(f"c{i}", rng.gauss(i % 4 * 3, 1), rng.gauss(i % 3 * 4, 1)) for i in range(400)]
+    vectors = clu._vectors(spark.createDataFrame(rows, "CustomerId string, x double, y double"), ["x", "y"], "CustomerId")
+    together = clu.kmeans_of_sizes(vectors, [2, 5], restarts=3, seed=7)
+    for k, result in together.items():
+        alone = [KMeans(k=k, seed=7 + i, maxIter=300, tol=1e-9, featuresCol="_v").fit(vectors) for i in range(3)]
+        assert result.costs == pytest.approx([m.summary.trainingCost for m in alone])
+        best = min(alone, key=lambda m: m.summary.trainingCost)
+        assert np.allclose(result.centres, sorted(map(list, best.clusterCenters())))
+        inertia = result.assignments.select(F.sum(F.col("distance") ** 2)).first()[0]
+        assert inertia == pytest.approx(result.inertia)
