@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..session import checkpoint_dir
+from ..session import checkpoint_dir, remove_folder
 
+WRITTEN: ContextVar[list[str] | None] = ContextVar("written", default=None)
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write a table that later steps read more than once to the shared checkpoint folder
@@ -18,9 +21,30 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     spark = df.sparkSession
     path = f"{checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex}"
     df.write.parquet(path)
+    if (written := WRITTEN.get()) is not None:
+        written.append(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def superseded_tables() -> Iterator:
+    """Gives a function that removes all tables ``stored`` wrote in this block but the latest, and lets Spark remove
+    the shuffle files behind them. Call it when only the latest is still read: a long chain of steps then needs no
+    more disk than its largest step."""
+    written: list[str] = []
+    before = WRITTEN.set(written)
+
+    def drop(spark) -> None:
+        while len(written) > 1:
+            remove_folder(spark, written.pop(0))
+        spark._jvm.System.gc()  # shuffle files go once the JVM has collected the frames that made them
+
+    try:
+        yield drop
+    finally:
+        WRITTEN.reset(before)
+
+
 def hashed_share(col: str, share: float) -> Column:
     """Whether a row belongs to a sample of about this share of all rows, decided by the hash of a column. The whole
     64-bit hash counts, so that a sample of billions of rows is no coarser than one of hundreds."""
