@@ -3,6 +3,7 @@ import math
 import pandas as pd
 import pytest
 
+from riskweave.operators.profile import quality_check
 from riskweave.plans import profiling as jobs
 from oracle import assert_same, duck
 
@@ -113,3 +114,11 @@ def test_column_overview(spark, sf_mid):
     assert " | " in pay.loc["TransactionStartTime", "definition"]
     assert got[got.table_name != "payments"].definition.isna().all()
     assert pay.position.tolist() == list(range(16))
+
+
+def test_repeated_rows_are_counted_without_grouping_whole_rows(spark):
+    rows = [("a", None, 0.0), (None, "a", 0.0), ("a", None, -0.0), ("a", None, math.nan), ("a", None, math.nan), ("", "a", 0.0)]
+    checked = quality_check(spark.createDataFrame(rows, "first string, second string, amount double"))
+    assert tuple(checked.first()) == (6, 7, 2)
+    # memory of a task must not grow with the width of the rows
+    assert "Aggregate [first#" not in checked._jdf.queryExecution().optimizedPlan().toString()
