@@ -5,7 +5,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
-from riskweave.functions.stats import group_quantiles
+from riskweave.functions.stats import exact_quantiles, group_quantiles
 from riskweave.operators.customers import amount_stats
 from riskweave.plans.customers import payments
 
@@ -31,3 +31,16 @@ def test_medians_of_large_customers_equal_those_of_small_ones(spark, sf_small, d
             assert got.keys() == plain.keys()
             assert all(got[k] == m or abs(got[k] - m) <= 0.005 + 1e-9 for k, m in plain.items())
         tx.unpersist()
+
+
+def test_quantiles_of_columns_equal_numpy(spark):
+    rows = spark.range(60_000).select(F.randn(3).alias("a"), F.when(F.col("id") % 3 > 0, F.floor(F.rand(4) * 5)).alias("b"),
+                                      F.lit(float("nan")).alias("c")).persist()
+    probs = [0.0, 0.01, 0.5, 0.75, 1.0]
+    got, data = exact_quantiles(rows, ["a", "b", "c"], probs), rows.toPandas()
+    for name in ("a", "b"):
+        np.testing.assert_allclose(got[name], np.quantile(data[name].dropna(), probs), rtol=1e-12)
+    assert got["c"] == [None] * len(probs)
+    # a sketch as rough as this one is still exact
+    assert exact_quantiles(rows, ["a", "b", "c"], probs, accuracy=3) == got
+    rows.unpersist()
